@@ -271,22 +271,9 @@ def train_autoencoder(
     try:
         if n:
             for epoch in range(epochs):
-                state = (flat.copy(), m.copy(), v.copy(), step)
-
-                def run_shard(pdf, state=state, epoch=epoch):
-                    import pandas as pd
-                    p0, m0, v0, s0 = state
-                    pdf = pdf.sort_values(sort_keys, na_position="first", kind="mergesort")
-                    shard = int(pdf["_shard"].iloc[0])
-                    rng = np.random.default_rng([seed, epoch, shard])
-                    x = pdf[names].to_numpy(dtype=np.float64)
-                    p1, m1, v1, s1 = _adam_epoch(x, p0, m0, v0, s0, sizes, rng, batch_size, learning_rate)
-                    k = len(p1)
-                    return pd.DataFrame({
-                        "rows": np.full(k, len(x), dtype=np.int64), "pos": np.arange(k, dtype=np.int32),
-                        "p": p1, "m": m1, "v": v1, "step": np.full(k, s1, dtype=np.int64),
-                    })
-
+                run_shard = _shard_trainer(
+                    (flat.copy(), m.copy(), v.copy(), step), epoch, seed, sort_keys, names,
+                    sizes, batch_size, learning_rate)
                 shard_params = data.groupBy("_shard").applyInPandas(run_shard, out_schema)
                 averaged = shard_params.groupBy("pos").agg(
                     (F.sum(F.col("p") * F.col("rows")) / F.sum("rows")).alias("p"),
@@ -307,6 +294,24 @@ def train_autoencoder(
     return TrainedAutoencoder(net, scaler, threshold["t"] if threshold else None, n)
 
 
+def _shard_trainer(state, epoch, seed, sort_keys, names, sizes, batch_size, learning_rate):
+    """The pandas function that runs one epoch of Adam on one shard."""
+    def run_shard(pdf):
+        import pandas as pd
+        p0, m0, v0, s0 = state
+        pdf = pdf.sort_values(sort_keys, na_position="first", kind="mergesort")
+        shard = int(pdf["_shard"].iloc[0])
+        rng = np.random.default_rng([seed, epoch, shard])
+        x = pdf[names].to_numpy(dtype=np.float64)
+        p1, m1, v1, s1 = _adam_epoch(x, p0, m0, v0, s0, sizes, rng, batch_size, learning_rate)
+        k = len(p1)
+        return pd.DataFrame({
+            "rows": np.full(k, len(x), dtype=np.int64), "pos": np.arange(k, dtype=np.int32),
+            "p": p1, "m": m1, "v": v1, "step": np.full(k, s1, dtype=np.int64),
+        })
+    return run_shard
+
+
 def _moments(df, cols):
     aggs = []
     for c in cols:

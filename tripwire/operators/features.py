@@ -150,7 +150,8 @@ def capped(df: DataFrame, cap: int | None, keys=FEATURE_KEYS, seed: int = 17) ->
     n = df.count()
     if n <= cap:
         return df
-    h = (F.xxhash64(*[F.col(k) for k in keys], F.lit(seed)) & F.lit(0x7FFFFFFFFFFFFFFF)).cast("double") / F.lit(float(2 ** 63))
+    scale = 2 ** 53
+    h = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.lit(seed)), F.lit(scale)).cast("double") / F.lit(float(scale))
     share = min(1.0, 1.05 * cap / n)
     while True:
         kept = df.withColumn("_h", h).where(F.col("_h") < F.lit(share))
