@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwire.functions.time import minute_of
 from tripwire.functions.vectors import forward, mean_squared_difference, zscores_of_filled
 from tripwire.operators.features import FEATURES
 from tripwire.operators.quantiles import exact_quantiles
@@ -146,6 +147,21 @@ def explain(verdicts: DataFrame, baseline: Scaler = BASELINE) -> DataFrame:
     )
 
 
+
+def verdict_drift(verdicts: DataFrame, time_col: str = "minute_window", grain: str = "hour") -> DataFrame:
+    """Share of ANOMALY verdicts per period of the scored minutes.
+
+    A share that creeps up over hours points to a stale model or a new
+    exploit wave; a share stuck at zero to a model that no longer fires.
+    One partial-and-final aggregation keyed by the period: a busy hour is
+    pre-aggregated map-side. Verdicts without a time form their own period.
+    """
+    counts = verdicts.groupBy(minute_of(time_col, grain).alias("period_start")).agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.sum(F.when(F.col("verdict") == F.lit(ANOMALY), 1).otherwise(0)).cast("bigint").alias("anomalies"),
+    )
+    return counts.withColumn("anomaly_share", F.col("anomalies") / F.col("scored"))
+
 # ---------------------------------------------------------------- training
 
 LAYER_SIZES = (4, 8, 4, 2, 4, 8, 4)

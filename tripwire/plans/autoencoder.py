@@ -119,6 +119,17 @@ SELECT player_id, c / 27.8 AS apm_multiple, q / 50000 AS volume_multiple FROM pe
 """
 
 
+def verdict_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly share of ANOMALY verdicts over every scored player-minute, in time order.
+
+    Every player-minute of the log is scored as the live job scores it, so a
+    rising share flags a new exploit wave or a model gone stale.
+    """
+    vectors = feat.player_minute_vectors(events(spark, tables_dir))
+    verdicts = ae.score_vectors(vectors, autoencoder(spark, tables_dir), ["minute_window"])
+    return ae.verdict_drift(verdicts).orderBy(F.asc_nulls_last("period_start"))
+
+
 def check_player(spark: SparkSession, tables_dir: str, player_id: str | None = None) -> DataFrame:
     """The security agent's look-up and verdict for one player (default: busiest)."""
     if player_id is None:
