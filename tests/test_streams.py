@@ -2,8 +2,11 @@
 
 import os
 
+import pytest
+
 from tests.helpers import canonical
 from tripwire.operators import features as feat
+from tripwire.operators import rules
 from tripwire.plans import streams
 from tripwire.plans.inputs import events
 
@@ -22,3 +25,15 @@ def test_ingest_resumes_without_repeats(spark, tables):
     again = streams.ingest_event_stream(spark, tables, run="resume-check")
     assert again.count() == n
     assert again.select("event_id").distinct().count() == n
+
+
+@pytest.mark.parametrize("folder_name,threshold", [("sf0.001", 10), ("odd", 10), ("odd", 2000)])
+def test_stream_player_rates_equal_batch(spark, folder_name, threshold):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
+    got = streams.stream_player_rates(spark, folder, threshold=threshold)
+    got = got.withColumnRenamed("window_start", "minute_window")
+    batch = rules.player_minute_rates(events(spark, folder), threshold)
+    a = canonical(got.select(*batch.columns).toPandas())
+    b = canonical(batch.toPandas())
+    assert len(b) > 0
+    assert a.equals(b)

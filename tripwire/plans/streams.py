@@ -24,6 +24,7 @@ from tripwire.streaming.sources import event_stream, message_stream
 STATS_SCHEMA = ("item_id bigint, location_id bigint, window_start timestamp, window_end timestamp, "
                 "transaction_count bigint, total_quantity bigint, unique_players bigint, avg_price double")
 BAN_SCHEMA = "player_id string, item_id bigint, window_start timestamp, actions_per_minute bigint"
+RATE_SCHEMA = "player_id string, window_start timestamp, actions_per_minute bigint, item_count bigint"
 VERDICT_SCHEMA = ("player_id string, window_start timestamp, apm bigint, volume bigint, "
                   "anomaly_score double, verdict string")
 INGESTED_SCHEMA = ("event_id bigint, event_timestamp timestamp, player_id string, item_id bigint, "
@@ -63,6 +64,26 @@ def stream_ban_list(spark: SparkSession, tables_dir: str, run: str | None = None
     return sinks.read_upserted(spark, out, ["player_id", "item_id", "window_start"], BAN_SCHEMA)
 
 
+def stream_player_rates(spark: SparkSession, tables_dir: str, run: str | None = None,
+                        threshold: int = jobs.BAN_THRESHOLD) -> DataFrame:
+    """All-items rate alerts from the event stream, upserted per player and minute."""
+    use_utc(spark)
+    base = _run_dir(spark, "player_rates", run)
+    out = os.path.join(base, "table")
+    _start(jobs.player_rate_alerts(event_stream(spark, tables_dir), threshold), "update", out, os.path.join(base, "checkpoint"))
+    return sinks.read_upserted(spark, out, ["player_id", "window_start"], RATE_SCHEMA)
+
+
+STREAM_PLAYER_RATES_SQL = """
+SELECT player_id, date_trunc('minute', event_timestamp) AS window_start,
+       count(*) AS actions_per_minute, count(DISTINCT item_id) AS item_count
+FROM game_events
+WHERE player_id IS NOT NULL AND event_timestamp IS NOT NULL
+GROUP BY 1, 2
+HAVING count(*) > 2000
+"""
+
+
 def stream_verdicts(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Verdicts of closed player-minutes from the event stream."""
     use_utc(spark)

@@ -62,6 +62,27 @@ def ban_alerts(stream: DataFrame, threshold: int = BAN_THRESHOLD, delay: str = D
     )
 
 
+def player_rate_alerts(stream: DataFrame, threshold: int = BAN_THRESHOLD, delay: str = DELAY) -> DataFrame:
+    """Players over ``threshold`` actions in one minute summed over all items.
+
+    The streaming form of the all-items rate rule: a bot that splits an
+    impossible rate across items escapes the per-item ban alert but not this
+    one. Meant for ``update`` output into an upserted table, like the ban
+    alerts. The item set per player-minute is bounded by the item catalogue
+    and lives in state only until the watermark closes the minute.
+    """
+    return (
+        _windowed(stream.where(F.col("player_id").isNotNull()), delay)
+        .groupBy(F.window("event_timestamp", "1 minute"), "player_id")
+        .agg(
+            F.count(F.lit(1)).alias("actions_per_minute"),
+            F.size(F.collect_set("item_id")).cast("bigint").alias("item_count"),
+        )
+        .where(F.col("actions_per_minute") > F.lit(threshold))
+        .select("player_id", F.col("window.start").alias("window_start"), "actions_per_minute", "item_count")
+    )
+
+
 def player_minute_vectors(stream: DataFrame, delay: str = DELAY) -> DataFrame:
     return (
         _windowed(stream.where(F.col("player_id").isNotNull()), delay)
