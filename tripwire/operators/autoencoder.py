@@ -92,12 +92,12 @@ def reconstruction_errors(df: DataFrame, net: Autoencoder, scaler: Scaler, keep:
 
 def error_threshold(errors: DataFrame, q: float = 0.99, col: str = "reconstruction_error") -> DataFrame:
     """One row: the exact linear ``q`` quantile of the errors and their count."""
-    n = errors.agg(F.count(col)).first()[0]
     spark = errors.sparkSession
-    if n == 0:
+    row = exact_quantiles(errors, col, [q], names=["threshold"], count_name="training_rows").first()
+    if row is None:
         return spark.createDataFrame([(None, 0)], "threshold double, training_rows bigint")
-    cut = exact_quantiles(errors, col, [q], names=["threshold"]).first()["threshold"]
-    return spark.createDataFrame([(float(cut), n)], "threshold double, training_rows bigint")
+    return spark.createDataFrame([(float(row["threshold"]), int(row["training_rows"]))],
+                                 "threshold double, training_rows bigint")
 
 
 def approx_error_threshold(errors: DataFrame, q: float = 0.99, col: str = "reconstruction_error",
