@@ -42,18 +42,44 @@ def _null_safe(left: DataFrame, right: DataFrame, keys) -> F.Column:
     return cond
 
 
+def touched_span(events: DataFrame, arrived: DataFrame, ts: str = "event_timestamp") -> DataFrame:
+    """``events`` cut to the minutes spanned by ``arrived`` (one scalar pass).
+
+    The bounds travel as epoch microseconds, so the driver's time zone plays
+    no part; NULL times are kept only when an arrived row has one.
+    """
+    minute = minute_of(ts)
+    lo, hi, nulls = arrived.agg(
+        F.unix_micros(F.min(minute)), F.unix_micros(F.max(minute)),
+        F.max(F.when(F.col(ts).isNull(), 1).otherwise(0)),
+    ).first()
+    cond = F.lit(False)
+    if lo is not None:
+        cond = (F.col(ts) >= F.timestamp_micros(F.lit(lo))) & (
+            F.col(ts) < F.timestamp_micros(F.lit(hi + 60_000_000)))
+    if nulls:
+        cond = cond | F.col(ts).isNull()
+    return events.where(cond)
+
+
 def refreshed_features(stored: DataFrame, events: DataFrame, arrived: DataFrame) -> DataFrame:
     """The feature table after ``arrived`` rows: touched groups recomputed whole.
 
     Groups touched by the new rows (NULL keys included) are recomputed from
     all their events, which also picks up late rows for old minutes; every
     other stored group stays as it was.
+
+    Only events inside the span of touched minutes can belong to a touched
+    group, so the event table is first cut to that span (plus NULL times if
+    a NULL minute was touched). The span is a plain range on the stored
+    timestamp, which reaches the Parquet scan and skips row groups and date
+    partitions outside it, instead of reading the whole history.
     """
     touched = arrived.select(
         F.col("item_id").alias("_item_id"), F.col("location_id").alias("_location_id"),
         minute_of("event_timestamp").alias("_minute_window"),
     ).distinct()
-    keyed = events.withColumn("minute_window", minute_of("event_timestamp"))
+    keyed = touched_span(events, arrived).withColumn("minute_window", minute_of("event_timestamp"))
     affected = keyed.join(touched, _null_safe(keyed, touched, FEATURE_KEYS), "left_semi").drop("minute_window")
     recomputed = stats_per_minute(affected)
     kept = stored.join(touched, _null_safe(stored, touched, FEATURE_KEYS), "left_anti")
