@@ -48,3 +48,15 @@ def test_refresh_job_equals_rebuild_on_odd_tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     got = upkeep_jobs.refresh_features_incremental(spark, folder)
     assert canonical(got.toPandas()).equals(_rebuild(events(spark, folder)))
+
+
+def test_new_events_adds_only_unseen_ids(spark):
+    target = spark.createDataFrame([(1,), (5,), (9,), (None,)], "event_id bigint")
+    source = spark.createDataFrame([(5, "again"), (6, "new"), (None, "no id"), (20, "new")], "event_id bigint, tag string")
+    got = [(r.event_id, r.tag) for r in upkeep.new_events(target, source).collect()]
+    assert len(got) == 3
+    assert set(got) == {(6, "new"), (None, "no id"), (20, "new")}
+    empty = source.where("false")
+    assert upkeep.new_events(target, empty).count() == 0
+    only_null = source.where("event_id IS NULL")
+    assert upkeep.new_events(target, only_null).count() == 1

@@ -29,8 +29,14 @@ def new_events(target: DataFrame, source: DataFrame) -> DataFrame:
     """Source events whose ``event_id`` the target does not hold yet.
 
     Adding exactly these makes a merge idempotent: run again, it adds nothing.
+    Only target ids inside the source's id range can match, so the target is
+    read with that range (one scalar pass over the source). The range reaches
+    the Parquet scan, whose row-group statistics skip old files whenever ids
+    grow over time; with any other id scheme the result is the same.
     """
-    ids = target.select("event_id").where(F.col("event_id").isNotNull())
+    lo, hi = source.agg(F.min("event_id"), F.max("event_id")).first()
+    in_range = F.col("event_id").between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False)
+    ids = target.select("event_id").where(in_range)
     return source.join(ids, "event_id", "left_anti")
 
 

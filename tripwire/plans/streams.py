@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwire.operators import upkeep
 from tripwire.plans.inputs import autoencoder
 from tripwire.session import job_dir, use_utc
 from tripwire.sources import messages as msg
@@ -108,8 +109,7 @@ def ingest_writer(table: str, quarantine: str):
             msg.quarantined(parsed).write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
             firsts = msg.first_copies(parsed)
             try:
-                seen = spark.read.parquet(table).select("event_id")
-                firsts = firsts.join(seen, "event_id", "left_anti")
+                firsts = upkeep.new_events(spark.read.parquet(table), firsts)
             except Exception as err:
                 if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                     raise
