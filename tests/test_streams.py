@@ -37,3 +37,33 @@ def test_stream_player_rates_equal_batch(spark, folder_name, threshold):
     b = canonical(batch.toPandas())
     assert len(b) > 0
     assert a.equals(b)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_message_stats_equal_batch_on_closed_windows(spark, folder_name):
+    from datetime import timedelta
+
+    import pandas as pd
+
+    from tripwire.plans import upkeep as upkeep_jobs
+    from tripwire.sources import messages as msg
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
+    got = streams.stream_message_stats(spark, folder).toPandas()
+    firsts = msg.first_copies(upkeep_jobs.valid_messages(spark, folder))
+    batch = feat.stats_per_minute(firsts).withColumnRenamed("minute_window", "window_start").toPandas()
+    keys = ["item_id", "location_id", "window_start"]
+    assert not got.duplicated(keys).any()
+    joined = got.merge(batch, on=keys, how="left", suffixes=("", "_b"), indicator=True)
+    assert (joined["_merge"] == "both").all()
+    prices = joined[["avg_price", "avg_price_b"]].astype(float)
+    assert (prices["avg_price"].isna() == prices["avg_price_b"].isna()).all()
+    assert ((prices["avg_price"] - prices["avg_price_b"]).abs().fillna(0) <= 1e-9 * prices["avg_price_b"].abs().fillna(0) + 1e-9).all()
+    for c in ["transaction_count", "total_quantity", "unique_players"]:
+        assert (joined[c].fillna(-1) == joined[f"{c}_b"].fillna(-1)).all()
+    # Windows closed by the watermark (end at or before max time - 2 minutes) are all emitted.
+    newest = pd.to_datetime(firsts.agg({"event_timestamp": "max"}).first()[0])
+    closed = batch[pd.to_datetime(batch["window_start"]) + timedelta(minutes=1) <= newest - timedelta(minutes=2)]
+    assert len(closed) > 0
+    emitted = set(map(tuple, got[keys].astype(str).values))
+    assert all(tuple(r) in emitted for r in closed[keys].astype(str).values)

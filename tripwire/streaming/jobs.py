@@ -112,24 +112,40 @@ def valid_events(messages: DataFrame) -> DataFrame:
 def message_stats(messages: DataFrame, delay: str = DELAY) -> DataFrame:
     """From raw messages to per-minute vectors: parse, validate, de-duplicate, aggregate.
 
-    Repeated events are dropped with streaming de-duplication on
-    ``(event_id, event_timestamp)`` under the event-time watermark: a repeat
-    is dropped while its event is still in state, and a repeat arriving after
-    that is late for its window anyway.
+    Repeated events are dropped by ``event_id`` alone with
+    ``dropDuplicatesWithinWatermark``, so copies are recognised even if
+    their event times differ; an id stays in state until the watermark
+    passes its event time by ``delay``, after which a copy would be late for
+    its window anyway.
+
+    The aggregation is chained: first per window, key and player (count,
+    quantity, price sum and price count), then per window and key, where the
+    distinct player count is the number of player rows. A hot item-location
+    minute thus keeps its players spread over the state of many partitions
+    instead of one growing player set, and both steps combine map-side.
     """
     events = (
         valid_events(messages)
         .withWatermark("event_timestamp", delay)
-        .dropDuplicates(["event_id", "event_timestamp"])
+        .dropDuplicatesWithinWatermark(["event_id"])
     )
-    return (
-        events.groupBy(F.window("event_timestamp", "1 minute"), "item_id", "location_id")
-        .agg(
-            F.count(F.lit(1)).alias("transaction_count"),
-            F.sum("quantity").alias("total_quantity"),
-            F.size(F.collect_set("player_id")).cast("bigint").alias("unique_players"),
-            F.avg("price_per_item").alias("avg_price"),
-        )
-        .select("item_id", "location_id", F.col("window.start").alias("window_start"),
-                "transaction_count", "total_quantity", "unique_players", "avg_price")
+    per_player = events.groupBy(
+        F.window("event_timestamp", "1 minute"), "item_id", "location_id", "player_id"
+    ).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("quantity").alias("_q"),
+        F.sum("price_per_item").alias("_ps"),
+        F.count("price_per_item").alias("_pn"),
+    )
+    per_key = per_player.groupBy(
+        F.window(F.window_time("window"), "1 minute").alias("window"), "item_id", "location_id"
+    ).agg(
+        F.sum("_n").alias("transaction_count"),
+        F.sum("_q").alias("total_quantity"),
+        F.count("player_id").alias("unique_players"),
+        F.try_divide(F.sum("_ps"), F.sum("_pn")).alias("avg_price"),
+    )
+    return per_key.select(
+        "item_id", "location_id", F.col("window.start").alias("window_start"),
+        "transaction_count", "total_quantity", "unique_players", "avg_price",
     )
