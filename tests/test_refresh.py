@@ -60,3 +60,30 @@ def test_new_events_adds_only_unseen_ids(spark):
     assert upkeep.new_events(target, empty).count() == 0
     only_null = source.where("event_id IS NULL")
     assert upkeep.new_events(target, only_null).count() == 1
+
+
+def test_bounded_cluster_events_equal_unbounded(spark):
+    from tripwire.operators import profiling as prof
+
+    # Made-up events around three member minutes, with NULL times and far-away minutes.
+    rows = [
+        (1, "2026-03-20 09:59:59", "a", 1, 1, "pickup", 1, 1.0),
+        (2, "2026-03-20 10:00:00", "a", 1, 1, "pickup", 2, 1.0),
+        (3, "2026-03-20 10:00:59", "b", 1, 1, "pickup", 3, 1.0),
+        (4, "2026-03-20 10:01:00", "b", 2, 1, "drop", 4, 1.0),
+        (5, "2026-03-20 10:03:30", "c", 2, 1, "drop", 5, 1.0),
+        (6, "2026-03-20 10:05:00", "c", 2, 1, "drop", 6, 1.0),
+        (7, "2026-03-20 10:05:59", "d", 2, 1, "drop", 7, 1.0),
+        (8, "2026-03-20 10:06:00", "d", 2, 1, "drop", 8, 1.0),
+        (9, None, "e", 2, 1, "drop", 9, 1.0),
+        (10, "2026-03-21 10:00:00", "f", 2, 1, "drop", 10, 1.0),
+    ]
+    ev = events_frame(spark, rows)
+    members = spark.sql(
+        "SELECT * FROM VALUES (TIMESTAMP'2026-03-20 10:00:00', 3), (TIMESTAMP'2026-03-20 10:05:00', 3), "
+        "(CAST(NULL AS TIMESTAMP), 3) AS t(event_minute, centroid_id)")
+    plain = sorted(r.event_id for r in prof.cluster_events(ev, members).collect())
+    bounded = sorted(r.event_id for r in prof.cluster_events(ev, members, bounded=True).collect())
+    assert plain == bounded == [2, 3, 6, 7]
+    none = members.where("false")
+    assert prof.cluster_events(ev, none, bounded=True).count() == 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTE_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -41,3 +41,26 @@ def ceil_to_minute(moment: datetime) -> datetime:
 def ts_literal(moment: datetime) -> Column:
     """A timestamp literal for a UTC instant."""
     return F.lit(utc(moment)).cast("timestamp")
+
+
+def within_span(events: DataFrame, frame: DataFrame, minute: Column, ts: str = "event_timestamp") -> DataFrame:
+    """``events`` cut to the span of the minutes in ``frame`` (one scalar pass).
+
+    Rows whose minute is among ``frame``'s minutes all lie in the span, so a
+    later exact match on the minute loses nothing. The span is a plain range
+    on the stored timestamp, which reaches the Parquet scan and skips row
+    groups and date partitions outside it. Bounds travel as epoch
+    microseconds, so the driver's time zone plays no part; NULL times are
+    kept only when ``frame`` has a NULL minute.
+    """
+    lo, hi, nulls = frame.agg(
+        F.unix_micros(F.min(minute)), F.unix_micros(F.max(minute)),
+        F.max(F.when(minute.isNull(), 1).otherwise(0)),
+    ).first()
+    cond = F.lit(False)
+    if lo is not None:
+        cond = (F.col(ts) >= F.timestamp_micros(F.lit(lo))) & (
+            F.col(ts) < F.timestamp_micros(F.lit(hi + 60_000_000)))
+    if nulls:
+        cond = cond | F.col(ts).isNull()
+    return events.where(cond)

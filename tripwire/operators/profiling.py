@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwire.functions.time import minute_of
+from tripwire.functions.time import minute_of, within_span
 from tripwire.operators.clustering import assign
 from tripwire.operators.features import minute_rollup
 from tripwire.operators.quantiles import exact_quantiles
@@ -33,13 +33,18 @@ def cluster_members(predictions: DataFrame, centroid_id: int = 3) -> DataFrame:
     return predictions.where(F.col("centroid_id") == F.lit(centroid_id))
 
 
-def cluster_events(events: DataFrame, members: DataFrame) -> DataFrame:
+def cluster_events(events: DataFrame, members: DataFrame, bounded: bool = False) -> DataFrame:
     """Every raw event whose minute is a member minute, columns unchanged.
 
     A left semi join on the minute replaces pasting minutes into SQL text;
     the member side is small and AQE broadcasts it from its measured size.
+    With ``bounded`` (for members read from a stored table, where one more
+    small read is cheap), the events are first cut to the span of member
+    minutes, a range that reaches the Parquet scan.
     """
     minutes = members.where(F.col("event_minute").isNotNull()).select("event_minute")
+    if bounded:
+        events = within_span(events, minutes, F.col("event_minute"))
     return events.join(
         minutes, minute_of("event_timestamp") == F.col("event_minute"), "left_semi"
     )

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwire.functions.time import minute_of, ts_literal, utc
+from tripwire.functions.time import minute_of, ts_literal, utc, within_span
 from tripwire.operators.features import FEATURE_KEYS, stats_per_minute
 
 EVENT_COLUMNS = ("event_id", "event_timestamp", "player_id", "item_id", "location_id",
@@ -49,23 +49,8 @@ def _null_safe(left: DataFrame, right: DataFrame, keys) -> F.Column:
 
 
 def touched_span(events: DataFrame, arrived: DataFrame, ts: str = "event_timestamp") -> DataFrame:
-    """``events`` cut to the minutes spanned by ``arrived`` (one scalar pass).
-
-    The bounds travel as epoch microseconds, so the driver's time zone plays
-    no part; NULL times are kept only when an arrived row has one.
-    """
-    minute = minute_of(ts)
-    lo, hi, nulls = arrived.agg(
-        F.unix_micros(F.min(minute)), F.unix_micros(F.max(minute)),
-        F.max(F.when(F.col(ts).isNull(), 1).otherwise(0)),
-    ).first()
-    cond = F.lit(False)
-    if lo is not None:
-        cond = (F.col(ts) >= F.timestamp_micros(F.lit(lo))) & (
-            F.col(ts) < F.timestamp_micros(F.lit(hi + 60_000_000)))
-    if nulls:
-        cond = cond | F.col(ts).isNull()
-    return events.where(cond)
+    """``events`` cut to the minutes spanned by ``arrived``."""
+    return within_span(events, arrived, minute_of(ts), ts)
 
 
 def refreshed_features(stored: DataFrame, events: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -72,6 +72,6 @@ def minute_cluster_investigation(spark: SparkSession, tables_dir: str, k: int =
                                  job_dir(spark, "warehouse", "analysis.db"))
     hot = max(model.centers, key=lambda cid: model.raw_center(cid)[0])
     members = prof.cluster_members(stored, hot)
-    totals = prof.player_item_totals(prof.cluster_events(ev, members))
+    totals = prof.player_item_totals(prof.cluster_events(ev, members, bounded=True))
     minutes.unpersist()
     return prof.top_player_items(totals, 5).withColumn("centroid_id", F.lit(hot).cast("bigint"))
