@@ -8,6 +8,12 @@ import tempfile
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
+# Streaming state defaults, applied only where the session has no value yet.
+STREAMING_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(
@@ -20,7 +26,10 @@ def build_session(
 
     All event times are UTC instants, so the session time zone is pinned to
     UTC. AQE is on so that small join sides are broadcast from measured sizes
-    and skewed shuffle partitions are split at run time.
+    and skewed shuffle partitions are split at run time. Streaming state
+    (open windows, de-duplication ids) lives in RocksDB on executor disk
+    with changelog checkpoints, not on the JVM heap, so it can grow with a
+    large stream; an explicitly configured provider is left alone.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -38,7 +47,11 @@ def build_session(
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    for key, value in STREAMING_STATE_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def use_utc(spark: SparkSession) -> None:
