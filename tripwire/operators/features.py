@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwire.functions.time import ceil_to_minute, minute_of, ts_literal, utc
+from tripwire.session import lineage_cut
 
 FEATURES = ("transaction_count", "total_quantity", "unique_players", "avg_price")
 FEATURE_KEYS = ("item_id", "location_id", "minute_window")
@@ -144,17 +146,22 @@ def capped(df: DataFrame, cap: int | None, keys=FEATURE_KEYS, seed: int = 17) ->
 
     Rather than sorting everything, a hash threshold first keeps about
     ``1.05 * cap`` rows, and only those are ordered to cut exactly ``cap``.
+    The hashed input is computed once and kept while its counts are taken,
+    and the result (``cap`` rows at most) is written below the shared folder,
+    so the input's aggregation is neither repeated nor needed again.
     """
     if cap is None:
         return df
-    n = df.count()
-    if n <= cap:
-        return df
     scale = 2 ** 53
     h = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.lit(seed)), F.lit(scale)).cast("double") / F.lit(float(scale))
-    share = min(1.0, 1.05 * cap / n)
-    while True:
-        kept = df.withColumn("_h", h).where(F.col("_h") < F.lit(share))
-        if share >= 1.0 or kept.count() >= cap:
-            return kept.orderBy("_h").limit(cap).drop("_h")
-        share = min(1.0, share * 1.5)
+    hashed = df.withColumn("_h", h).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = hashed.count()
+        share = min(1.0, 1.05 * cap / n) if n else 1.0
+        kept = hashed.where(F.col("_h") < F.lit(share))
+        while share < 1.0 and kept.count() < cap:
+            share = min(1.0, share * 1.5)
+            kept = hashed.where(F.col("_h") < F.lit(share))
+        return lineage_cut(kept.orderBy("_h").limit(cap).drop("_h"))
+    finally:
+        hashed.unpersist()

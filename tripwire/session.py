@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 # Streaming state defaults, applied only where the session has no value yet.
@@ -89,3 +89,15 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``job_dir(spark, 'tables', 'ban_list')``."""
     return os.path.join(shared_dir(spark), *parts)
+
+
+def lineage_cut(df: DataFrame) -> DataFrame:
+    """Write ``df`` below the shared folder with ``checkpoint()`` and read it back.
+
+    The result no longer depends on its inputs' lineage, so a lost executor
+    costs a re-read of the written files rather than a recomputation.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(shared_dir(df.sparkSession), "lineage"))
+    return df.checkpoint(eager=True)
