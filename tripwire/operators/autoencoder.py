@@ -24,6 +24,7 @@ from tripwire.functions.time import minute_of
 from tripwire.functions.vectors import forward, mean_squared_difference, zscores_of_filled
 from tripwire.operators.features import FEATURES
 from tripwire.operators.quantiles import exact_quantiles
+from tripwire.session import lineage_cut
 from tripwire.sources.models import Autoencoder, Layer, Scaler
 
 # The fixed normal-behaviour baseline the live scorer standardises with:
@@ -264,6 +265,10 @@ def train_autoencoder(
     """
     spark = history.sparkSession
     sizes = LAYER_SIZES
+    # Written once below the shared folder: the moments, the shards and the
+    # final errors all read it, and a lost executor mid-training re-reads
+    # files instead of re-aggregating the event log.
+    history = lineage_cut(history.select(*dict.fromkeys([*keys, *cols])))
     scaler = Scaler(tuple(cols), *_moments(history, cols))
     z, names = standardized(history, scaler, cols=cols, keep=keys)
     n = z.count()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripwire.functions.vectors import nearest_center, zscores_null_as_zero
 from tripwire.operators.quantiles import exact_quantiles
+from tripwire.session import lineage_cut
 from tripwire.sources.models import KMeansModel, Scaler
 
 MAX_CLUSTERS = 10_000
@@ -236,6 +237,10 @@ def train_kmeans(
     from pyspark.ml.feature import VectorAssembler
 
     cols = list(cols)
+    # Written once below the shared folder: the scaler pass and every
+    # iteration read it, and a lost executor re-reads files instead of
+    # re-aggregating the event log.
+    features = lineage_cut(features.select(*cols))
     scaler = fit_standardizer(features, cols)
     zcols = [f"_z{i}" for i in range(len(cols))]
     z = features.select(*[e.alias(n) for e, n in zip(zscores_null_as_zero(cols, scaler), zcols)])
