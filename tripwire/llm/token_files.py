@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -75,9 +76,12 @@ class WordEncoder:
 
     That is exact where the tokenizer drops white space and never joins words
     across it, which a few probes find out; other tokenizers get whole texts.
+    Words of letters alone are encoded many in one call where the vocabulary marks
+    the last token of a word, so that the ids tell where each word ends.
     """
 
-    PROBES = ("a", "The", "don't", "x1,", "été.", "--")
+    PROBES = ("a", "The", "don't", "x1,", "\u00e9t\u00e9.", "--", "end,")
+    MARKS = ".,;:!?"
 
     def __init__(self, path: str, end_id: int) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -86,23 +90,46 @@ class WordEncoder:
         self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
         ids = self.encode([*self.PROBES, " \n".join(self.PROBES)])
         self.by_word = sum(ids[:-1], []) == ids[-1]
+        the, lower, end, comma = self.encode(["The", "the", "end", ","])
+        self.ignores_case, self.splits_marks = the == lower, end + comma == ids[len(self.PROBES) - 1]
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        if suffix:
+            self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word: of its letters and of the marks after them, or of the whole."""
+        if self.ignores_case:
+            words = [w.lower() if w.isascii() else w for w in words]
+        cores = [w.rstrip(self.MARKS) for w in words] if self.splits_marks else words
+        cores = [core if core.isalpha() else w for core, w in zip(cores, words, strict=True)]
+        marks = [w[len(core):] for core, w in zip(cores, words, strict=True)]
+        known, distinct = {"": []}, {*cores, *marks} - {""}
+        joined = [w for w in distinct if w.isalpha()] if self.closes.any() else []
+        groups = [joined[i:i + WORDS_PER_CALL] for i in range(0, len(joined), WORDS_PER_CALL)]
+        for group, ids in zip(groups, self.encode([" ".join(g) for g in groups]), strict=True):
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) == len(group):
+                known.update((w, ids[a:b]) for w, a, b in zip(group, [0, *ends.tolist()], ends.tolist(), strict=False))
+        rest = [w for w in distinct if w not in known]
+        known.update(zip(rest, self.encode(rest), strict=True))
+        return [known[core] + known[mark] if mark else known[core] for core, mark in zip(cores, marks, strict=True)]
+
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids back to back, each text closed by the end id, and the end of each text."""
         if not self.by_word:
             coded = [[*ids, self.end_id] for ids in self.encode([t or "" for t in texts.to_pylist()])]
-            return np.array(sum(coded, []), dtype=np.int64), np.cumsum([len(ids) for ids in coded])
+            return np.array(list(chain(*coded)), dtype=np.int64), np.cumsum([len(ids) for ids in coded])
         words = find_words(texts)
         _, first, code = np.unique(words.keys(), return_index=True, return_inverse=True)
         distinct = [words.data[a:b].tobytes().decode() for a, b in zip(words.starts[first], words.ends[first], strict=True)]
-        coded = [np.array([self.end_id])]
-        for at in range(0, len(distinct), WORDS_PER_CALL):
-            coded += self.encode(distinct[at:at + WORDS_PER_CALL])
+        coded = [[self.end_id], *self.encode_words(distinct)]
         lengths = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
-        pool, starts = np.concatenate(coded).astype(np.int64), np.cumsum(lengths) - lengths
+        pool = np.fromiter(chain(*coded), dtype=np.int64, count=lengths.sum())
+        starts = np.cumsum(lengths) - lengths
         order = np.insert(code + 1, words.bounds[1:], 0)
         sizes = lengths[order]
         ends = np.cumsum(sizes)
