@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -98,13 +99,22 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ContextTree:
-    """For every slot a check of its key, the counts of both outcomes and the mixing weight."""
+    """For every node in use its slot, a check of its key, the counts of both outcomes and
+    the mixing weight. Entry 0 is empty and stands for all other slots."""
 
+    slot: np.ndarray
     check: np.ndarray
     zeros: np.ndarray
     ones: np.ndarray
     own_share: np.ndarray
 
+    @cached_property
+    def entry(self) -> np.ndarray:
+        """The entry of each slot, laid out where it is used so that the table need not travel."""
+        table = np.zeros(1 << SLOT_BITS, dtype=np.int32)
+        table[self.slot[1:]] = np.arange(1, len(self.slot))
+        return table
+
     @classmethod
     def fit(cls, keys: np.ndarray, parents: np.ndarray, depth: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> ContextTree:
         """Weigh each node against its longer contexts, from the longest contexts to the shortest."""
@@ -124,11 +134,8 @@ class ContextTree:
             linked = above[own] >= 0
             if level:
                 below += np.bincount(above[own][linked], weighted[linked], len(slot))
-        tables = []
-        for values in (check, zeros, ones, share):
-            tables.append(np.zeros(1 << SLOT_BITS, dtype=np.uint16 if values is check else np.float32))
-            tables[-1][slot] = values
-        return cls(*tables)
+        kinds = (np.int32, np.uint16, np.float32, np.float32, np.float32)
+        return cls(*(np.r_[0, v].astype(k) for v, k in zip((slot, check, zeros, ones, share), kinds, strict=True)))
 
     def log10_words(self, batch: pa.RecordBatch) -> np.ndarray:
         """The log10 probability of each word with its closing space."""
@@ -140,6 +147,7 @@ class ContextTree:
             chance = np.full(len(symbol), 0.5)
             for depth in range(DEPTH, -1, -1):
                 at, check = slot_and_check(node_keys(context, symbol, bit, depth))
+                at = self.entry[at]
                 zeros, ones, share = self.zeros[at], self.ones[at], self.own_share[at]
                 own = (np.where(one, ones, zeros) + 0.5) / (zeros + ones + 1.0)
                 seen = (zeros + ones > 0) & (self.check[at] == check)
