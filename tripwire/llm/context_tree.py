@@ -23,7 +23,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwire.llm.storage import stored
@@ -31,9 +31,11 @@ from tripwire.llm.words import Words, find_words, gathered, mixed, pieces
 
 DEPTH = 5
 SLOT_BITS = 23
+PART_BITS = 12
 #: The end mark; white space, so no word equals it.
 END = b"\n"
 BLOCK_BYTES = 32 << 20
+TEXTS = pa.list_(pa.struct([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_bytes", pa.int64())]))
 SCORE_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, n_bytes long, "
                 "base_score double, score double")
 
@@ -63,14 +65,16 @@ def coded_bytes(words: pa.Array, marks: np.ndarray) -> tuple[np.ndarray, np.ndar
     return data, context, owner
 
 
-def node_keys(context: np.ndarray, symbol: np.ndarray, bit: int, depth: int) -> np.ndarray:
-    """A key for the decision on ``bit`` of ``symbol`` after the last ``depth`` bytes of context."""
+def node_ids(context: np.ndarray, symbol: np.ndarray, bit: int, depth: int) -> np.ndarray:
+    """The decision on ``bit`` of ``symbol`` after the last ``depth`` bytes of context, as one number:
+    the bytes, then eight bits for the decided part of the symbol, then the depth."""
     node = (np.uint64(1) << np.uint64(bit)) | (symbol.astype(np.uint64) >> np.uint64(8 - bit))
     near = context & np.uint64((1 << (8 * depth)) - 1)
-    return mixed((near << np.uint64(8) | node) + np.uint64(depth << 60))
+    return near << np.uint64(11) | node << np.uint64(3) | np.uint64(depth)
 
 
-def slot_and_check(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def slot_and_check(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = mixed(nodes)
     return (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64), keys.astype(np.uint16)
 
 
@@ -116,13 +120,16 @@ class ContextTree:
         return table
 
     @classmethod
-    def fit(cls, keys: np.ndarray, parents: np.ndarray, depth: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> ContextTree:
+    def fit(cls, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> ContextTree:
         """Weigh each node against its longer contexts, from the longest contexts to the shortest."""
-        slot, check = slot_and_check(keys.view(np.uint64))
+        slot, check = slot_and_check(nodes)
+        depth = nodes & np.uint64(7)
+        farthest = np.uint64(3) + np.uint64(8) * depth
+        parents = np.where(depth > 0, (nodes & ((np.uint64(1) << farthest) - np.uint64(1))) - np.uint64(1), nodes)
         place = np.full(1 << SLOT_BITS, -1, dtype=np.int32)
         place[slot] = np.arange(len(slot))
-        above = place[slot_and_check(parents.view(np.uint64))[0]]
-        above = np.where((above >= 0) & (keys[above] == parents), above, -1) if len(keys) else above
+        above = place[slot_and_check(parents)[0]]
+        above = np.where((above >= 0) & (nodes[above] == parents), above, -1) if len(nodes) else above
         estimate = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
         share, below = np.ones(len(slot)), np.zeros(len(slot))
         for level in range(DEPTH, -1, -1):
@@ -146,7 +153,7 @@ class ContextTree:
             one = (symbol >> (7 - bit)) & 1 == 1
             chance = np.full(len(symbol), 0.5)
             for depth in range(DEPTH, -1, -1):
-                at, check = slot_and_check(node_keys(context, symbol, bit, depth))
+                at, check = slot_and_check(node_ids(context, symbol, bit, depth))
                 at = self.entry[at]
                 zeros, ones, share = self.zeros[at], self.ones[at], self.own_share[at]
                 own = (np.where(one, ones, zeros) + 0.5) / (zeros + ones + 1.0)
@@ -156,13 +163,25 @@ class ContextTree:
         return np.bincount(pairs.word, total[pairs.of], batch.num_rows)
 
 
+def marked_words(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """The distinct pairs of word and mark in a batch of words with uses, each use's pair, and
+    each pair's training count."""
+    uses = batch.column("uses")
+    word = np.repeat(np.arange(batch.num_rows), uses.value_lengths().to_numpy(zero_copy_only=False))
+    each = uses.flatten()
+    pairs, of = np.unique(word << 8 | each.field("mark").to_numpy(), return_inverse=True)
+    words = batch.column("word").take(pa.array(pairs >> 8))
+    return (pa.RecordBatch.from_arrays([words, pa.array(pairs & 0xFF)], names=["word", "mark"]), of,
+            np.bincount(of, each.field("n").to_numpy(), len(pairs)))
+
+
 def fit_tree(vocabulary: DataFrame) -> ContextTree:
-    """Train on a table of distinct words after marks with their counts (``word``, ``mark``, ``n``)."""
+    """Train on a table of words with their uses (see ``score_texts``)."""
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in gathered(batches):
-            pairs = Pairs.find(batch)
-            counts = batch.column("n").to_numpy(zero_copy_only=False)
+            words, _, counts = marked_words(batch)
+            pairs = Pairs.find(words)
             n = np.bincount(pairs.of, counts[pairs.word], len(pairs.symbol))
             yield pa.RecordBatch.from_arrays([pa.array(pairs.context.view(np.int64)), pa.array(pairs.symbol, pa.int32()),
                                               pa.array(n)], names=["context", "symbol", "n"])
@@ -172,26 +191,31 @@ def fit_tree(vocabulary: DataFrame) -> ContextTree:
             context = batch.column("context").to_numpy().view(np.uint64)
             symbol, n = batch.column("symbol").to_numpy().astype(np.uint8), np.tile(batch.column("n").to_numpy(), 8)
             one = np.concatenate([(symbol >> (7 - b)) & 1 for b in range(8)])
-            up = None
             for depth in range(DEPTH + 1):
-                at = np.concatenate([node_keys(context, symbol, b, depth) for b in range(8)])
-                found, first, own = np.unique(at, return_index=True, return_inverse=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array((at if up is None else up)[first].view(np.int64)), pa.array(np.full(len(found), depth)),
-                     pa.array(np.bincount(own, n * (1 - one), len(found))), pa.array(np.bincount(own, n * one, len(found)))],
-                    names=["key", "parent", "depth", "zeros", "ones"])
-                up = at
-
-    pairs = (vocabulary.where("n > 0").select("word", "mark", "n")
-             .mapInArrow(count_pairs, "context long, symbol int, n double")
+                found, own = np.unique(np.concatenate([node_ids(context, symbol, b, depth) for b in range(8)]), return_inverse=True)
+                counts = [np.bincount(own, n * side, len(found)).astype(np.int64) for side in (1 - one, one)]
+                part = (slot_and_check(found)[0] >> (SLOT_BITS - PART_BITS)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(found.view(np.int64)), *map(pa.array, counts)],
+                                                 names=["part", "node", "zeros", "ones"])
+
+    def heaviest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One node for each slot; all nodes of a slot are in one partition."""
+        parts = [[b.column(c).to_numpy() for c in ("node", "zeros", "ones")] for b in batches]
+        if parts:
+            node, zeros, ones = (np.concatenate(c) for c in zip(*parts, strict=True))
+            node, own = np.unique(node, return_inverse=True)
+            zeros, ones = (np.bincount(own, c, len(node)).astype(np.int64) for c in (zeros, ones))
+            slot, _ = slot_and_check(node.view(np.uint64))
+            order = np.lexsort((node, -(zeros + ones), slot))
+            best = order[np.r_[True, np.diff(slot[order]) > 0]]
+            yield pa.RecordBatch.from_arrays([pa.array(c[best]) for c in (node, zeros, ones)], names=["node", "zeros", "ones"])
+
+    pairs = (vocabulary.where("known > 0").mapInArrow(count_pairs, "context long, symbol int, n double")
              .groupBy("context", "symbol").agg(F.sum("n").alias("n")))
-    nodes = pairs.mapInArrow(count_nodes, "key long, parent long, depth long, zeros double, ones double")
-    merged = nodes.groupBy("key", "parent", "depth").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-    columns = ["key", "parent", "depth", "zeros", "ones"]
-    table = (merged.groupBy(F.shiftrightunsigned("key", 64 - SLOT_BITS))
-             .agg(F.max(F.struct((F.col("zeros") + F.col("ones")).alias("n"), *columns)).alias("node"))
-             .select("node.*").select(columns).toArrow())
-    return ContextTree.fit(*(table.column(c).to_numpy() for c in columns))
+    nodes = pairs.mapInArrow(count_nodes, "part int, node long, zeros long, ones long")
+    table = nodes.repartition("part").mapInArrow(heaviest, "node long, zeros long, ones long").toArrow()
+    nodes, zeros, ones = (table.column(c).to_numpy() for c in ("node", "zeros", "ones"))
+    return ContextTree.fit(nodes.view(np.uint64), zeros.astype(float), ones.astype(float))
 
 
 def latest_marks(words: Words, before: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -202,8 +226,8 @@ def latest_marks(words: Words, before: np.ndarray, docs: np.ndarray) -> np.ndarr
 
 
 def block_tables(docs: DataFrame) -> DataFrame:
-    """Texts in blocks: rows with ``codes`` hold a document as positions in its block's list
-    of distinct words after marks; the other rows hold that list with training counts."""
+    """Texts in blocks. One row of a block has the packed texts, each a list of positions in the
+    block's distinct words after marks; the other rows hold those words with training counts."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -212,32 +236,32 @@ def block_tables(docs: DataFrame) -> DataFrame:
             docs = np.r_[words.docs, np.arange(n)]
             marks = latest_marks(words, np.r_[words.starts, words.offsets[1:]], docs)
             keys = mixed(np.r_[words.keys(), np.zeros(n, dtype=np.uint64)] + marks)
-            _, first, code = np.unique(keys, return_index=True, return_inverse=True)
+            _, first, code, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+            # Frequent words get small codes, which pack better.
+            order = np.argsort(-count, kind="stable")
+            first, place = first[order], np.empty(len(order), dtype=np.int64)
+            place[order] = np.arange(len(order))
+            code = place[code]
             held = batch.column("held_out").to_numpy(zero_copy_only=False)
             trained = np.bincount(code, ~held[docs], len(first)).astype(np.int64)
             spans = zip(np.r_[words.starts, np.zeros(n, int)][first], np.r_[words.ends, np.zeros(n, int)][first], strict=True)
-            texts = [words.data[a:b].tobytes() or END for a, b in spans]
-            codes = np.insert(code[:-n], words.bounds[1:], code[-n:])
+            codes = np.insert(code[:-n], words.bounds[1:], code[-n:]).astype(np.uint32)
             sizes = np.bincount(words.docs, words.ends - words.starts + 1, n).astype(np.int64) + len(END) + 1
+            texts = pa.table({"doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"),
+                              "n_tokens": words.counts + 1, "n_bytes": sizes}).to_pylist()
+            row = {"block": block, "texts": texts, "codes": pa.compress(codes.tobytes(), "zstd", asbytes=True)}
+            schema = pa.schema([("block", pa.int64()), ("texts", TEXTS), ("codes", pa.binary()), ("code", pa.int32()),
+                                ("word", pa.binary()), ("mark", pa.int32()), ("n", pa.int64())])
+            yield pa.RecordBatch.from_pylist([row], schema=schema)
             k = len(first)
-            columns = {
-                "block": [np.full(n, block), np.full(k, block)],
-                "doc_id": [batch.column("doc_id"), pa.nulls(k, pa.int64())],
-                "held_out": [batch.column("held_out"), pa.nulls(k, pa.bool_())],
-                "n_bytes": [sizes, pa.nulls(k, pa.int64())],
-                "codes": [pa.ListArray.from_arrays(pa.array(words.bounds + np.arange(n + 1), pa.int32()),
-                                                   pa.array(codes, pa.int32())), pa.nulls(k, pa.list_(pa.int32()))],
-                "code": [pa.nulls(n, pa.int32()), pa.array(np.arange(k), pa.int32())],
-                "word": [pa.nulls(n, pa.binary()), pa.array(texts, pa.binary())],
-                "mark": [pa.nulls(n, pa.int32()), pa.array(marks[first].astype(np.int32))],
-                "n": [pa.nulls(n, pa.int64()), trained],
-            }
-            for part in range(2):
-                yield pa.RecordBatch.from_arrays([pa.array(v[part]) for v in columns.values()], names=list(columns))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(k, block)), pa.nulls(k, TEXTS), pa.nulls(k, pa.binary()), pa.array(np.arange(k), pa.int32()),
+                pa.array([words.data[a:b].tobytes() or END for a, b in spans], pa.binary()),
+                pa.array(marks[first].astype(np.int32)), pa.array(trained)], schema=schema)
             block += 1
 
-    return docs.mapInArrow(scan, "block long, doc_id long, held_out boolean, n_bytes long, codes array<int>, "
-                                 "code int, word binary, mark int, n long")
+    return docs.mapInArrow(scan, "block long, texts array<struct<doc_id:long,held_out:boolean,n_tokens:long,n_bytes:long>>, "
+                                 "codes binary, code int, word binary, mark int, n long")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -255,37 +279,40 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     blocks = stored(block_tables(docs), "text-blocks")
-    lists = blocks.where("word is not null").select("block", "code", "word", "mark", "n")
-    counts = lists.groupBy("word", "mark").agg(F.sum("n").alias("n"))
-    vocabulary = stored(counts.withColumn("known", F.sum("n").over(Window.partitionBy("word"))), "vocabulary")
-    total, distinct = vocabulary.where("n > 0").agg(F.sum("n"), F.sum(F.col("n") / F.col("known"))).first()
-    total, distinct = total or 0, round(distinct or 0)
+    uses = F.collect_list(F.struct("mark", "n", "block", "code")).alias("uses")
+    vocabulary = stored(blocks.where("word is not null").groupBy("word").agg(F.sum("n").alias("known"), uses), "vocabulary")
+    total, distinct = vocabulary.where("known > 0").agg(F.sum("known"), F.count("*")).first()
+    total = total or 0
     tree = docs.sparkSession.sparkContext.broadcast(fit_tree(vocabulary))
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in gathered(batches):
-            yield batch.append_column("log10", pa.array(tree.value.log10_words(batch)))
+            words, of, _ = marked_words(batch)
+            lists = batch.column("uses")
+            known = np.repeat(batch.column("known").to_numpy(), lists.value_lengths().to_numpy(zero_copy_only=False))
+            each = lists.flatten()
+            yield pa.RecordBatch.from_arrays(
+                [each.field("block"), each.field("code"), pa.array(known), pa.array(tree.value.log10_words(words)[of], pa.float32())],
+                names=["block", "code", "known", "log10"])
 
-    coded = vocabulary.mapInArrow(code, "word binary, mark int, n long, known long, log10 double").drop("n")
-    values = (lists.drop("n").join(coded, ["word", "mark"]).groupBy("block")
-              .agg(F.collect_list(F.struct("code", "known", "log10")).alias("words")))
+    values = vocabulary.mapInArrow(code, "block long, code int, known long, log10 float")
 
     def add_up(key: tuple, texts: pa.Table, words: pa.Table) -> pa.Table:
-        own = words.column("words").combine_chunks().flatten()
-        order = np.argsort(own.field("code").to_numpy())
-        known, log10 = own.field("known").to_numpy()[order], own.field("log10").to_numpy()[order]
+        order = np.argsort(words.column("code").to_numpy())
+        known, log10 = words.column("known").to_numpy()[order], words.column("log10").to_numpy()[order].astype(float)
         base = np.log10((known + 0.1) / (total + 0.1 * (distinct + 1)))
-        lists = texts.column("codes").combine_chunks()
-        lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
-        doc, codes = np.repeat(np.arange(len(texts)), lengths), lists.flatten().to_numpy()
+        own = texts.column("texts").combine_chunks().flatten()
+        n, lengths = len(own), own.field("n_tokens").to_numpy()
+        packed = texts.column("codes")[0].as_buffer()
+        codes = np.frombuffer(pa.decompress(packed, 4 * int(lengths.sum()), "zstd"), np.uint32)
+        doc = np.repeat(np.arange(n), lengths)
         return pa.table({
-            "doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": lengths.astype(np.int64),
-            "n_known": np.bincount(doc[known[codes] > 0], minlength=len(texts)), "n_bytes": texts.column("n_bytes"),
-            "base_score": np.bincount(doc, base[codes], len(texts)), "score": np.bincount(doc, log10[codes], len(texts)),
+            "doc_id": own.field("doc_id"), "held_out": own.field("held_out"), "n_tokens": lengths,
+            "n_known": np.bincount(doc[known[codes] > 0], minlength=n), "n_bytes": own.field("n_bytes"),
+            "base_score": np.bincount(doc, base[codes], n), "score": np.bincount(doc, log10[codes], n),
         })
 
-    texts = blocks.where("word is null").select(
-        F.col("block").alias("text_block"), "doc_id", "held_out", "n_bytes", "codes")
+    texts = blocks.where("codes is not null").select(F.col("block").alias("text_block"), "texts", "codes")
     scored = texts.groupBy("text_block").cogroup(values.groupBy("block")).applyInArrow(add_up, SCORE_SCHEMA)
     return scored.withColumn("train_tokens", F.lit(total).cast("long")).withColumn(
         "bits_per_byte", -F.col("score") * math.log2(10) / F.col("n_bytes"))
