@@ -30,8 +30,8 @@ from tripwire.llm.storage import stored
 from tripwire.llm.words import Words, find_words, gathered, mixed, pieces
 
 DEPTH = 5
-SLOT_BITS = 23
-PART_BITS = 12
+SLOT_BITS = 21
+PART_BITS = 10
 #: The end mark; white space, so no word equals it.
 END = b"\n"
 BLOCK_BYTES = 32 << 20
