@@ -90,12 +90,3 @@ def test_training_history_cutoff_keeps_minutes_whole(spark):
     assert all(r.avg_price == 0 for r in hist)
     mid = feat.history_features(df, "2026-03-15 23:59:30").collect()
     assert sorted(r.minute_window.minute for r in mid) == [58, 59]
-
-
-def test_capped_returns_exactly_cap_and_repeats(spark):
-    df = spark.range(5000).select(F.col("id").alias("item_id"), F.lit(1).alias("location_id"),
-                                  F.lit(None).cast("timestamp").alias("minute_window"))
-    a = feat.capped(df, 1234).collect()
-    b = feat.capped(df, 1234).collect()
-    assert len(a) == 1234 and sorted(a) == sorted(b)
-    assert feat.capped(df, 10_000).count() == 5000

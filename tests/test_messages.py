@@ -44,3 +44,10 @@ def test_first_copy_wins(spark):
     parsed = msg.parse_messages(spark.createDataFrame(rows, EVENT_MESSAGES_SCHEMA))
     firsts = msg.first_copies(parsed).collect()
     assert len(firsts) == 1 and firsts[0].message_id == "10"
+
+
+def test_times_out_of_range_are_quarantined(spark):
+    """Nanoseconds instead of milliseconds (a value made up for the test) must not stop the job."""
+    bad = GOOD.replace('"2026-03-16T10:00:01.5Z"', "1773655201000000000")
+    rows = msg.parse_messages(_frame(spark, [bad, GOOD])).orderBy("message_id").collect()
+    assert [r.reason for r in rows] == ["event_timestamp is missing or unparsable", None]

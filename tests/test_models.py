@@ -128,3 +128,18 @@ def test_histogram_matches_numpy_and_constant_column(spark):
     const = spark.createDataFrame([(5.0,), (5.0,)], "total_quantity double")
     c = prof.histogram(const, "total_quantity", 4).orderBy("bin").toPandas()
     assert c["bin_start"].iloc[0] == 4.5 and c["count"].tolist() == [0, 0, 2, 0]
+
+
+def test_detection_sees_a_replaced_event_table(spark, tables, tmp_path):
+    """Within one session, scores follow the stored events."""
+    import shutil
+
+    from tripwire.plans import clusters, features
+    from tripwire.plans.inputs import events
+
+    folder = tmp_path / "tables"
+    shutil.copytree(tables, folder, ignore=shutil.ignore_patterns("game_events.parquet"))
+    for part in ("event_id % 2 = 0", "event_id % 7 = 0"):
+        events(spark, tables).where(part).write.mode("overwrite").parquet(str(folder / "game_events.parquet"))
+        groups = features.stats_per_minute(spark, str(folder)).count()
+        assert clusters.detect_anomalies(spark, str(folder)).count() == groups

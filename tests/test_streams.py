@@ -67,3 +67,33 @@ def test_message_stats_equal_batch_on_closed_windows(spark, folder_name):
     assert len(closed) > 0
     emitted = set(map(tuple, got[keys].astype(str).values))
     assert all(tuple(r) in emitted for r in closed[keys].astype(str).values)
+
+
+def test_folder_tables_and_late_files_are_streamed(spark, tables, tmp_path):
+    from tripwire.streaming.sinks import batch_writer
+    from tripwire.streaming.sources import event_stream
+
+    whole, folder, out = events(spark, tables), tmp_path / "tables", str(tmp_path / "out")
+    parts = ["event_id % 3 > 0", "event_id % 3 = 0 or event_id is null"]
+    for part in parts:
+        whole.where(part).repartition(2).write.mode("append").parquet(str(folder / "game_events.parquet"))
+        query = (event_stream(spark, str(folder), files_per_trigger=3).writeStream.foreachBatch(batch_writer(out))
+                 .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
+        query.awaitTermination()
+    assert spark.read.parquet(out).count() == whole.count()
+
+
+def test_earliest_copy_wins_across_batches(spark, tmp_path):
+    """Two copies of one event (made up for the test), the later one landing first."""
+    from datetime import datetime
+
+    from tripwire.sources.tables import EVENT_MESSAGES_SCHEMA
+
+    payload = ('{"event_id":1,"event_timestamp":"2026-03-16T10:00:01Z","player_id":"p","item_id":2,'
+               '"location_id":3,"event_type":"loot","quantity":4}')
+    path = str(tmp_path / "event_messages.parquet")
+    for hour, message_id in ((12, "7"), (10, "8")):
+        row = (message_id, datetime(2026, 3, 16, hour), 1, (None, "2", None), payload)
+        spark.createDataFrame([row], EVENT_MESSAGES_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+        got = streams.ingest_event_stream(spark, str(tmp_path), run="copies").collect()
+    assert [r.message_id for r in got] == ["8"]

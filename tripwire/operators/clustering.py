@@ -43,9 +43,10 @@ def normalized_distances(features: DataFrame, model: KMeansModel) -> DataFrame:
     """Distance to the nearest centre over that cluster's root-mean-square distance.
 
     The radius of a cluster is measured on the scored rows themselves. A
-    radius of 0 leaves the distance as it is (0 stays 0).
+    radius of 0 leaves the distance as it is (0 stays 0). The scored rows are
+    written once below the shared folder, so a later call sees new input.
     """
-    scored = assign(features, model, distance=True).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = lineage_cut(assign(features, model, distance=True))
     radii = {
         cid: math.sqrt(r["ms"]) for cid, r in _per_cluster(scored, F.avg("_d2").alias("ms")).items()
     }
@@ -260,6 +261,8 @@ def train_kmeans(
             centers = moved
             if settled:
                 break
+        else:
+            raise RuntimeError(f"k-means did not settle within {max_iter} passes; raise max_iter")
     finally:
         z.unpersist()
     raw = {cid: tuple(v * s + m for v, s, m in zip(c, scaler.stds, scaler.means)) for cid, c in centers.items()}

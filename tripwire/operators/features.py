@@ -1,27 +1,23 @@
 """Behaviour vectors: raw events aggregated per key and minute.
 
-The four-number vector ``(transaction_count, total_quantity, unique_players,
-avg_price)`` is the input of every detector: velocity (bots click fast),
-volume (duplication moves huge quantities), network (a bot farm has one
-player) and value density (dumping items for nothing).
-
-Grouping keeps NULL keys as their own groups and counts repeated rows
-again, so the transaction counts always add up to the input row count.
-Spark plans each aggregation as a partial (map-side) and a final stage, so
-a hot item or location is pre-aggregated before the shuffle; the exact
-distinct count adds one more stage keyed by (group, player).
+A vector holds how many events there were, how many units they moved, how many
+different players took part and the mean price over the events that have one.
+Which of these is unusual depends on the key, so no meaning is attached here.
+
+NULL keys form their own groups and repeated rows count again, so the event
+counts add up to the number of input rows. The distinct player count needs a
+stage keyed by group and player; all else is pre-aggregated before the shuffle,
+which absorbs hot items and locations.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwire.functions.time import ceil_to_minute, minute_of, ts_literal, utc
-from tripwire.session import lineage_cut
 
 FEATURES = ("transaction_count", "total_quantity", "unique_players", "avg_price")
 FEATURE_KEYS = ("item_id", "location_id", "minute_window")
@@ -139,29 +135,3 @@ def history_features(events: DataFrame, as_of: str | datetime, lag: timedelta =
     early = events.where(F.col("event_timestamp") < ts_literal(ceil_to_minute(cutoff)))
     feats = stats_per_minute(early).where(F.col("minute_window") < ts_literal(cutoff))
     return fill_missing(feats)
-
-
-def capped(df: DataFrame, cap: int | None, keys=FEATURE_KEYS, seed: int = 17) -> DataFrame:
-    """At most ``cap`` rows, chosen by a hash of the keys so that runs repeat.
-
-    Rather than sorting everything, a hash threshold first keeps about
-    ``1.05 * cap`` rows, and only those are ordered to cut exactly ``cap``.
-    The hashed input is computed once and kept while its counts are taken,
-    and the result (``cap`` rows at most) is written below the shared folder,
-    so the input's aggregation is neither repeated nor needed again.
-    """
-    if cap is None:
-        return df
-    scale = 2 ** 53
-    h = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.lit(seed)), F.lit(scale)).cast("double") / F.lit(float(scale))
-    hashed = df.withColumn("_h", h).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n = hashed.count()
-        share = min(1.0, 1.05 * cap / n) if n else 1.0
-        kept = hashed.where(F.col("_h") < F.lit(share))
-        while share < 1.0 and kept.count() < cap:
-            share = min(1.0, share * 1.5)
-            kept = hashed.where(F.col("_h") < F.lit(share))
-        return lineage_cut(kept.orderBy("_h").limit(cap).drop("_h"))
-    finally:
-        hashed.unpersist()

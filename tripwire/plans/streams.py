@@ -95,12 +95,13 @@ def stream_verdicts(spark: SparkSession, tables_dir: str, run: str | None = None
     return sinks.read_batches(spark, out, VERDICT_SCHEMA).drop("batch")
 
 
-def ingest_writer(table: str, quarantine: str):
+def ingest_writer(table: str, quarantine: str, unseen=upkeep.new_events):
     """``foreachBatch`` body: quarantine invalid messages, append new valid events.
 
     Within a batch the first copy of each event wins (earliest publish, then
-    smallest message id); events already in the table are skipped by an
-    anti join, so a retried batch or a restart never adds an event twice.
+    smallest message id). ``unseen`` takes the table and the batch's events and
+    returns those to add; by default that skips events already in the table,
+    so a retried batch or a restart never adds an event twice.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -109,7 +110,7 @@ def ingest_writer(table: str, quarantine: str):
             msg.quarantined(parsed).write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
             firsts = msg.first_copies(parsed)
             try:
-                firsts = upkeep.new_events(spark.read.parquet(table), firsts)
+                firsts = unseen(spark.read.parquet(table), firsts)
             except Exception as err:
                 if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                     raise
@@ -120,14 +121,18 @@ def ingest_writer(table: str, quarantine: str):
 
 
 def ingest_event_stream(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
-    """Stream queue messages into the event table, one row per event id."""
+    """Stream queue messages into the event table and read the first copy of each event.
+
+    A copy published earlier may arrive in a later batch. It is added too, and
+    reading picks the earliest, so the result does not depend on batches.
+    """
     use_utc(spark)
     base = _run_dir(spark, "ingest", run)
     table, quarantine = os.path.join(base, "events"), os.path.join(base, "quarantine")
     _start(message_stream(spark, tables_dir), "append", None, os.path.join(base, "checkpoint"),
-           ingest_writer(table, quarantine))
+           ingest_writer(table, quarantine, msg.unseen_or_earlier))
     try:
-        return spark.read.parquet(table)
+        return msg.earliest_copies(spark.read.parquet(table))
     except Exception:
         return spark.createDataFrame([], INGESTED_SCHEMA)
 

@@ -34,6 +34,10 @@ def _get(field: str, sql_type: str) -> Column:
     return F.expr(f"try_variant_get(_v, '$.{field}', '{sql_type}')")
 
 
+# Epoch milliseconds of the years 1 to 9999; other numbers are not times.
+MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+
+
 def _is_integer(field: str) -> Column:
     return F.coalesce(_type(field).isin(*INTEGER_TYPES), F.lit(False))
 
@@ -49,7 +53,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ts_text = _get("event_timestamp", "string")
     ts_from_text = F.when(ts_text.rlike(ISO_WITH_ZONE), F.expr(
         "try_cast(try_variant_get(_v, '$.event_timestamp', 'string') AS TIMESTAMP)"))
-    ts_from_millis = F.expr("timestamp_millis(try_variant_get(_v, '$.event_timestamp', 'bigint'))")
+    millis = _get("event_timestamp", "bigint")
+    ts_from_millis = F.timestamp_millis(F.when(millis.between(*MILLIS_RANGE), millis))
     timestamp = (
         F.when(ts_type.isin(*INTEGER_TYPES), ts_from_millis)
         .when(ts_type == "STRING", ts_from_text)
@@ -93,13 +98,28 @@ def quarantined(parsed: DataFrame) -> DataFrame:
         "message_id", "publish_time", "delivery_attempt", "payload", "reason")
 
 
-def first_copies(parsed: DataFrame) -> DataFrame:
-    """One valid event per ``event_id``: the earliest publish, ties to the smallest id.
+def copy_order() -> Column:
+    """Orders the copies of an event: by publish time, then by message id.
 
     Message ids are digit strings, compared as numbers (length first).
     """
-    valid = parsed.where(F.col("reason").isNull())
+    return F.struct(F.col("publish_time"), F.length("message_id"), F.col("message_id"))
+
+
+def first_copies(parsed: DataFrame) -> DataFrame:
+    """One valid event per ``event_id``, its first copy."""
+    return earliest_copies(parsed.where(F.col("reason").isNull()))
+
+
+def unseen_or_earlier(landed: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Incoming events of which ``landed`` has no copy, or only later ones."""
+    first = landed.groupBy("event_id").agg(F.min(copy_order()).alias("_first"))
+    known = incoming.join(first, "event_id", "left")
+    return known.where(F.col("_first").isNull() | (copy_order() < F.col("_first"))).select(incoming.columns)
+
+
+def earliest_copies(events: DataFrame) -> DataFrame:
+    """The first copy of each ``event_id``."""
     cols = list(EVENT_FIELDS) + ["publish_time", "message_id"]
-    order = F.struct(F.col("publish_time"), F.length("message_id"), F.col("message_id"))
-    best = valid.groupBy("event_id").agg(F.min_by(F.struct(*cols), order).alias("_b"))
+    best = events.groupBy("event_id").agg(F.min_by(F.struct(*cols), copy_order()).alias("_b"))
     return best.select(*[F.col(f"_b.{c}").alias(c) for c in cols])

@@ -8,22 +8,22 @@ from tripwire.sources.tables import EVENT_MESSAGES_SCHEMA, GAME_EVENTS_SCHEMA
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` with a declared schema.
+    """Stream table ``name`` in ``folder``, a single file or a folder of part files.
 
-    New files are picked up as they land; each micro-batch takes at most
-    ``files_per_trigger`` files.
+    New files of the table are picked up as they land; each micro-batch takes at
+    most ``files_per_trigger`` files.
     """
+    # Only as a pattern may the path of a stream be a single file.
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
+        .parquet(f"{folder}/{name}.parque[t]")
     )
 
 
-def event_stream(spark: SparkSession, folder: str, name: str = "game_events") -> DataFrame:
-    return table_stream(spark, folder, name, GAME_EVENTS_SCHEMA)
+def event_stream(spark: SparkSession, folder: str, name: str = "game_events", files_per_trigger: int = 1) -> DataFrame:
+    return table_stream(spark, folder, name, GAME_EVENTS_SCHEMA, files_per_trigger)
 
 
-def message_stream(spark: SparkSession, folder: str, name: str = "event_messages") -> DataFrame:
-    return table_stream(spark, folder, name, EVENT_MESSAGES_SCHEMA)
+def message_stream(spark: SparkSession, folder: str, name: str = "event_messages", files_per_trigger: int = 1) -> DataFrame:
+    return table_stream(spark, folder, name, EVENT_MESSAGES_SCHEMA, files_per_trigger)
