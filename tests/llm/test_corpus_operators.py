@@ -111,21 +111,23 @@ def test_components_of_a_long_chain(spark):
     assert {r.node: r.root for r in got} | {0: 0, 98: 98} == {**{i: 0 for i in range(60)}, 98: 98, 99: 98}
 
 
-def test_scores_beat_word_frequencies_on_held_out_texts(spark):
-    rng = random.Random(5)
-    stems = ["".join(rng.choices("abcdefgh", k=3)) for _ in range(60)]
-    text = lambda: " ".join("".join(rng.choices(stems, k=3)) for _ in range(120))
-    rows = [(i, text() if i else None, i % 10 == 0) for i in range(300)]
+def test_word_frequency_scores_match_brute_force(spark, texts):
+    rows = [(i, t, i % 10 == 0) for i, t in enumerate(texts)]
     got = context_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()
-    assert len(got) == 300
+    assert len(got) == len(rows)
     seen = Counter(w for _, t, h in rows if not h for w in [*words(t), "\n"])
     total = sum(seen.values())
     for r in got:
         tokens = [*words(rows[r.doc_id][1]), "\n"]
         expected = sum(np.log10((seen[w] + 0.1) / (total + 0.1 * (len(seen) + 1))) for w in tokens)
         assert r.base_score == pytest.approx(expected) and r.n_known == sum(seen[w] > 0 for w in tokens)
-    held = [r for r in got if r.held_out]
-    assert sum(r.score for r in held) > sum(r.base_score for r in held)
+        assert r.score < 0 and r.train_tokens == total
+
+
+def test_model_beats_word_frequencies_on_held_out_texts(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    held = jobs.language_model_scores(spark, folder).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert held[0] > held[1]
 
 
 def test_offsets_survive_compression():

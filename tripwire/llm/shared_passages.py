@@ -140,7 +140,8 @@ def remove_shared_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window <= PERIOD:
         raise ValueError(f"window must exceed {PERIOD} words")
-    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    # The key only tells apart texts that share an id, and travels with every window: 24 bits do.
+    docs = docs.select(F.col("doc_id").cast("long"), F.pmod(F.xxhash64("text"), F.lit(1 << 24)).alias("text_key"), "text")
     anchors = settle(find_anchors(docs, window), later_only=False)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
