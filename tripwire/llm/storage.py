@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
-    # Spark deletes the shuffle files of finished work only when the driver collects garbage.
+    # Spark deletes the shuffle files of finished work when the driver collects garbage. The
+    # write's last event still refers to them for a moment.
+    time.sleep(0.5)
     df.sparkSession._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
