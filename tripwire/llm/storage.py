@@ -26,8 +26,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
-    # Spark deletes the shuffle files of finished work when the driver collects garbage. The
-    # write's last event still refers to them for a moment.
-    time.sleep(0.5)
-    df.sparkSession._jvm.System.gc()
+    # Spark deletes the shuffle files of finished work when the driver collects garbage: the
+    # first collection lets go of the write's plan, the second of the shuffles it held.
+    for _ in range(2):
+        df.sparkSession._jvm.System.gc()
+        time.sleep(0.5)
     return df.sparkSession.read.schema(df.schema).parquet(path)
