@@ -34,7 +34,7 @@ SLOT_BITS = 21
 PART_BITS = 10
 #: The end mark; white space, so no word equals it.
 END = b"\n"
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 TEXTS = pa.list_(pa.struct([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_bytes", pa.int64())]))
 SCORE_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, n_bytes long, "
                 "base_score double, score double")
