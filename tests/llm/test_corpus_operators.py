@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions, on small texts that hold odd cases."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -124,6 +125,48 @@ def test_word_frequency_scores_match_brute_force(spark, texts):
         assert r.score < 0 and r.train_tokens == total
 
 
+def coded_decisions(text):
+    """Every decision of a text as its context (nearest byte first), the decided bits and the outcome."""
+    data = (text or "").encode().lower()
+    spans = [(m.start(), m.group()) for m in re.finditer(rb"[^\x20\x09-\x0D]+", data)] + [(len(data), b"\n")]
+    for start, word in spans:
+        mark = next((b for b in reversed(data[:start]) if b >= 0x80), 0)
+        before = [0, 0, 0, 0, mark, 0x20]
+        for byte in [*word, 0x20]:
+            bits = f"{byte:08b}"
+            yield from ((tuple(before[:-6:-1]), bits[:i], int(bits[i])) for i in range(8))
+            before.append(byte)
+
+
+def test_scores_match_a_tree_grown_decision_by_decision(spark, texts):
+    rows = [(i, t, i % 4 == 0) for i, t in enumerate(texts[:8] + texts[9:20])]
+    counts, longer = {}, {}
+    for _, text, held in rows:
+        for context, bits, outcome in () if held else coded_decisions(text):
+            for depth in range(6):
+                counts.setdefault((context[:depth], bits), [0, 0])[outcome] += 1
+                if depth:
+                    longer.setdefault((context[:depth - 1], bits), set()).add((context[:depth], bits))
+    share, weighted = {}, {}
+    for node in sorted(counts, key=lambda n: -len(n[0])):
+        zeros, ones = counts[node]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        below = sum(weighted[n] for n in longer.get(node, ()))
+        share[node] = 1 if len(node[0]) == 5 else 1 / (1 + math.exp(min(below - own, 700)))
+        weighted[node] = own if len(node[0]) == 5 else float(np.logaddexp(own, below)) - math.log(2)
+
+    def log10(context, bits, outcome):
+        chance = 0.5
+        for node in ((context[:d], bits) for d in range(5, -1, -1)):
+            if node in counts:
+                chance = share[node] * (counts[node][outcome] + 0.5) / (sum(counts[node]) + 1) + (1 - share[node]) * chance
+        return math.log10(chance)
+
+    got = context_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()
+    for r in got:
+        assert r.score == pytest.approx(sum(log10(*d) for d in coded_decisions(rows[r.doc_id][1])), rel=1e-5)
+
+
 def test_model_beats_word_frequencies_on_held_out_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     held = jobs.language_model_scores(spark, folder).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()

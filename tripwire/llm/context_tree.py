@@ -4,12 +4,13 @@ A text is a sequence of lower-cased words, each closed by a space, and one end
 mark. Every byte is coded as eight binary decisions. The decision's context is
 the ``DEPTH`` bytes before it: those of its word, a space, and before that the
 text's latest non-ASCII byte, which tells scripts and languages apart. Every
-context length keeps its own Krichevsky-Trofimov estimate. Context-tree weighting mixes the estimates
-of all lengths by how well each has coded the training words.
+context length keeps its own Krichevsky-Trofimov estimate. Context-tree weighting
+mixes the estimates of all lengths by how well each has coded the training words.
 
-Counts live in one table of ``2 ** SLOT_BITS`` slots, addressed by a hash, so the model that tasks receive has a fixed size however large the
-corpus is; where two decisions meet in a slot, the more frequent one keeps it and
-the other is left to its shorter contexts. Since a word's code length depends on the word and that one byte alone,
+The tree holds every context of the corpus and grows with it, so it is never in
+one place. Contexts that end in the same two bytes form a subtree, which one task
+weighs. Only the levels above, at most 65,280 decisions, are sent to all tasks.
+Since a word's code length depends on the word and that one earlier byte alone,
 each distinct pair is coded once and its result travels back to the texts.
 """
 
@@ -18,7 +19,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,10 @@ from tripwire.llm.storage import stored
 from tripwire.llm.words import Words, find_words, gathered, mixed, pieces
 
 DEPTH = 5
-SLOT_BITS = 21
-PART_BITS = 10
+#: Contexts that share this many latest bytes form a subtree.
+SHARED = 2
+#: Distinct words that are coded together.
+CHUNK_WORDS = 1 << 17
 #: The end mark; white space, so no word equals it.
 END = b"\n"
 BLOCK_BYTES = 16 << 20
@@ -65,19 +67,6 @@ def coded_bytes(words: pa.Array, marks: np.ndarray) -> tuple[np.ndarray, np.ndar
     return data, context, owner
 
 
-def node_ids(context: np.ndarray, symbol: np.ndarray, bit: int, depth: int) -> np.ndarray:
-    """The decision on ``bit`` of ``symbol`` after the last ``depth`` bytes of context, as one number:
-    the bytes, then eight bits for the decided part of the symbol, then the depth."""
-    node = (np.uint64(1) << np.uint64(bit)) | (symbol.astype(np.uint64) >> np.uint64(8 - bit))
-    near = context & np.uint64((1 << (8 * depth)) - 1)
-    return near << np.uint64(11) | node << np.uint64(3) | np.uint64(depth)
-
-
-def slot_and_check(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = mixed(nodes)
-    return (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64), keys.astype(np.uint16)
-
-
 @dataclass
 class Pairs:
     """Distinct (context, byte) pairs of a list of words; ``of`` and ``word`` tell each coded byte's pair and word."""
@@ -101,66 +90,87 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
 
 
+def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The natural logarithm of the Krichevsky-Trofimov probability of such outcomes."""
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
+
+
+def weigh(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of each context's own estimate against its longer contexts, whose log probabilities
+    sum to ``below``, and the log probability of the mixture."""
+    own = log_estimate(zeros, ones)
+    return 1 / (1 + np.exp(np.clip(below - own, -700, 700))), np.logaddexp(own, below) - math.log(2)
+
+
+def mix(chance: np.ndarray, one: np.ndarray, zeros: np.ndarray, ones: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """The probability of each outcome after adding a shorter context to ``chance``, that of the longer ones."""
+    own = (np.where(one, ones, zeros) + 0.5) / (zeros + ones + 1)
+    return np.where(zeros + ones > 0, share * own + (1 - share) * chance, chance)
+
+
+def decisions(symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each bit (row) and symbol (column) the decided part of the symbol, after a leading 1, and the outcome."""
+    symbol, bit = symbol.astype(np.int64), np.arange(8)[:, None]
+    return 1 << bit | symbol >> 8 - bit, symbol >> 7 - bit & 1 == 1
+
+
+def weigh_subtree(pairs: pa.Table) -> pa.Table:
+    """Weigh all contexts that end in the same bytes.
+
+    Returns each pair of a context and a byte with the probabilities of its eight decisions under
+    the subtree, and in further rows what the subtree adds to the decisions one level above.
+    """
+    context, n = pairs.column("context").to_numpy(), np.tile(pairs.column("n").to_numpy(), 8)
+    decided, one = decisions(pairs.column("symbol").to_numpy())
+    part, one = decided.ravel(), one.ravel()
+    chance, first, weighted = np.full(len(part), 0.5), None, None
+    for depth in range(DEPTH, SHARED - 1, -1):
+        nodes = np.tile((context & (1 << 8 * depth) - 1) << 8, 8) | part
+        _, own_first, node = np.unique(nodes, return_index=True, return_inverse=True)
+        zeros, ones = np.bincount(node, n * ~one), np.bincount(node, n * one)
+        if first is None:
+            share, weighted = np.ones(len(zeros)), log_estimate(zeros, ones)
+        else:
+            share, weighted = weigh(zeros, ones, np.bincount(node[first], weighted, len(zeros)))
+        first = own_first
+        chance = mix(chance, one, zeros[node], ones[node], share[node])
+    above, at = np.unique(part[first], return_inverse=True)
+    sums = [np.bincount(at, v) for v in (zeros, ones, weighted)]
+    k, rows = len(above), pairs.num_rows
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * 8, pa.int32()),
+                                     pa.array(chance.reshape(8, rows).T.ravel(), pa.float32()))
+    schema = pa.schema([("context", pa.int64()), ("symbol", pa.int32()), ("chances", lists.type), ("node", pa.int32()),
+                        ("zeros", pa.float64()), ("ones", pa.float64()), ("below", pa.float64())])
+    coded = [pairs.column("context").combine_chunks(), pairs.column("symbol").combine_chunks(), lists]
+    top = [pa.array((context[0] & 0xFF) << 8 | above, pa.int32()), *map(pa.array, sums)]
+    return pa.concat_tables([
+        pa.Table.from_arrays([*coded, *(pa.nulls(rows, f.type) for f in list(schema)[3:])], schema=schema),
+        pa.Table.from_arrays([*(pa.nulls(k, f.type) for f in list(schema)[:3]), *top], schema=schema)])
+
+
 @dataclass
-class ContextTree:
-    """For every node in use its slot, a check of its key, the counts of both outcomes and
-    the mixing weight. Entry 0 is empty and stands for all other slots."""
-
-    slot: np.ndarray
-    check: np.ndarray
-    zeros: np.ndarray
-    ones: np.ndarray
-    own_share: np.ndarray
-
-    @cached_property
-    def entry(self) -> np.ndarray:
-        """The entry of each slot, laid out where it is used so that the table need not travel."""
-        table = np.zeros(1 << SLOT_BITS, dtype=np.int32)
-        table[self.slot[1:]] = np.arange(1, len(self.slot))
-        return table
+class TopLevels:
+    """Counts and weights of all decisions after one byte of context, and after none."""
+
+    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
     @classmethod
-    def fit(cls, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> ContextTree:
-        """Weigh each node against its longer contexts, from the longest contexts to the shortest."""
-        slot, check = slot_and_check(nodes)
-        depth = nodes & np.uint64(7)
-        farthest = np.uint64(3) + np.uint64(8) * depth
-        parents = np.where(depth > 0, (nodes & ((np.uint64(1) << farthest) - np.uint64(1))) - np.uint64(1), nodes)
-        place = np.full(1 << SLOT_BITS, -1, dtype=np.int32)
-        place[slot] = np.arange(len(slot))
-        above = place[slot_and_check(parents)[0]]
-        above = np.where((above >= 0) & (nodes[above] == parents), above, -1) if len(nodes) else above
-        estimate = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
-        share, below = np.ones(len(slot)), np.zeros(len(slot))
-        for level in range(DEPTH, -1, -1):
-            own = np.flatnonzero(depth == level)
-            weighted = estimate[own]
-            if level < DEPTH:
-                share[own] = 1 / (1 + np.exp(np.clip(below[own] - weighted, -700, 700)))
-                weighted = np.logaddexp(weighted, below[own]) - math.log(2)
-            linked = above[own] >= 0
-            if level:
-                below += np.bincount(above[own][linked], weighted[linked], len(slot))
-        kinds = (np.int32, np.uint16, np.float32, np.float32, np.float32)
-        return cls(*(np.r_[0, v].astype(k) for v, k in zip((slot, check, zeros, ones, share), kinds, strict=True)))
-
-    def log10_words(self, batch: pa.RecordBatch) -> np.ndarray:
-        """The log10 probability of each word with its closing space."""
-        pairs = Pairs.find(batch)
-        context, symbol = pairs.context, pairs.symbol
-        total = np.zeros(len(symbol))
-        for bit in range(8):
-            one = (symbol >> (7 - bit)) & 1 == 1
-            chance = np.full(len(symbol), 0.5)
-            for depth in range(DEPTH, -1, -1):
-                at, check = slot_and_check(node_ids(context, symbol, bit, depth))
-                at = self.entry[at]
-                zeros, ones, share = self.zeros[at], self.ones[at], self.own_share[at]
-                own = (np.where(one, ones, zeros) + 0.5) / (zeros + ones + 1.0)
-                seen = (zeros + ones > 0) & (self.check[at] == check)
-                chance = np.where(seen, share * own + (1 - share) * chance, chance)
-            total += np.log10(chance)
-        return np.bincount(pairs.word, total[pairs.of], batch.num_rows)
+    def fit(cls, nodes: pa.Table) -> TopLevels:
+        at = nodes.column("node").to_numpy()
+        sums = [np.bincount(at, nodes.column(c).to_numpy(), 1 << 16) for c in ("zeros", "ones", "below")]
+        levels = []
+        for _ in range(2):
+            share, weighted = weigh(*sums)
+            levels.append((sums[0], sums[1], share))
+            sums = [v.reshape(-1, 256).sum(0) for v in (sums[0], sums[1], weighted)]
+        return cls(levels)
+
+    def log10(self, context: np.ndarray, symbol: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        """The log10 probability of each symbol; ``chances`` has a row for each bit."""
+        part, one = decisions(symbol)
+        for nodes, (zeros, ones, share) in zip(((context & 0xFF) << 8 | part, part), self.levels, strict=True):
+            chances = mix(chances, one, zeros[nodes], ones[nodes], share[nodes])
+        return np.log10(chances).sum(0)
 
 
 def marked_words(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
@@ -175,47 +185,61 @@ def marked_words(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.
             np.bincount(of, each.field("n").to_numpy(), len(pairs)))
 
 
-def fit_tree(vocabulary: DataFrame) -> ContextTree:
-    """Train on a table of words with their uses (see ``score_texts``)."""
+def chunk_words(vocabulary: DataFrame) -> DataFrame:
+    """The vocabulary in chunks. One row of a chunk has its packed words and uses; the other rows
+    hold its distinct pairs of a context and a byte with training counts."""
+    schema = pa.schema([("chunk", pa.int64()), ("words", pa.binary()), ("tokens", pa.int64()), ("known", pa.int64()),
+                        ("context", pa.int64()), ("symbol", pa.int32()), ("n", pa.float64())])
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(batches):
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
+        for batch in gathered(batches, CHUNK_WORDS):
+            packed, known = pa.BufferOutputStream(), batch.column("known").to_numpy()
+            with pa.ipc.new_stream(packed, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(batch)
+            row = {"chunk": chunk, "words": packed.getvalue().to_pybytes(), "tokens": int(known.sum()), "known": int((known > 0).sum())}
+            yield pa.RecordBatch.from_pylist([row], schema=schema)
             words, _, counts = marked_words(batch)
             pairs = Pairs.find(words)
-            n = np.bincount(pairs.of, counts[pairs.word], len(pairs.symbol))
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.context.view(np.int64)), pa.array(pairs.symbol, pa.int32()),
-                                              pa.array(n)], names=["context", "symbol", "n"])
-
-    def count_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(batches):
-            context = batch.column("context").to_numpy().view(np.uint64)
-            symbol, n = batch.column("symbol").to_numpy().astype(np.uint8), np.tile(batch.column("n").to_numpy(), 8)
-            one = np.concatenate([(symbol >> (7 - b)) & 1 for b in range(8)])
-            for depth in range(DEPTH + 1):
-                found, own = np.unique(np.concatenate([node_ids(context, symbol, b, depth) for b in range(8)]), return_inverse=True)
-                counts = [np.bincount(own, n * side, len(found)).astype(np.int64) for side in (1 - one, one)]
-                part = (slot_and_check(found)[0] >> (SLOT_BITS - PART_BITS)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(found.view(np.int64)), *map(pa.array, counts)],
-                                                 names=["part", "node", "zeros", "ones"])
-
-    def heaviest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One node for each slot; all nodes of a slot are in one partition."""
-        parts = [[b.column(c).to_numpy() for c in ("node", "zeros", "ones")] for b in batches]
-        if parts:
-            node, zeros, ones = (np.concatenate(c) for c in zip(*parts, strict=True))
-            node, own = np.unique(node, return_inverse=True)
-            zeros, ones = (np.bincount(own, c, len(node)).astype(np.int64) for c in (zeros, ones))
-            slot, _ = slot_and_check(node.view(np.uint64))
-            order = np.lexsort((node, -(zeros + ones), slot))
-            best = order[np.r_[True, np.diff(slot[order]) > 0]]
-            yield pa.RecordBatch.from_arrays([pa.array(c[best]) for c in (node, zeros, ones)], names=["node", "zeros", "ones"])
-
-    pairs = (vocabulary.where("known > 0").mapInArrow(count_pairs, "context long, symbol int, n double")
-             .groupBy("context", "symbol").agg(F.sum("n").alias("n")))
-    nodes = pairs.mapInArrow(count_nodes, "part int, node long, zeros long, ones long")
-    table = nodes.repartition("part").mapInArrow(heaviest, "node long, zeros long, ones long").toArrow()
-    nodes, zeros, ones = (table.column(c).to_numpy() for c in ("node", "zeros", "ones"))
-    return ContextTree.fit(nodes.view(np.uint64), zeros.astype(float), ones.astype(float))
+            k = len(pairs.symbol)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(k, chunk)), *(pa.nulls(k, f.type) for f in list(schema)[1:4]), pa.array(pairs.context.view(np.int64)),
+                 pa.array(pairs.symbol, pa.int32()), pa.array(np.bincount(pairs.of, counts[pairs.word], k))], schema=schema)
+            chunk += 1
+
+    return vocabulary.mapInArrow(scan, "chunk long, words binary, tokens long, known long, context long, symbol int, n double")
+
+
+def score_pairs(pairs: DataFrame) -> DataFrame:
+    """The log10 probability of each distinct ``symbol`` after its ``context`` under the tree of all counts ``n``."""
+    pairs = pairs.groupBy("context", "symbol").agg(F.sum("n").alias("n"))
+    ending = F.col("context").bitwiseAND((1 << 8 * SHARED) - 1)
+    weighed = stored(pairs.groupBy(ending).applyInArrow(
+        weigh_subtree, "context long, symbol int, chances array<float>, node int, zeros double, ones double, below double"), "subtrees")
+    top = TopLevels.fit(weighed.where("node is not null").groupBy("node").agg(
+        *(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toArrow())
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, symbol, chances = batch.columns
+            log10 = top.log10(context.to_numpy(), symbol.to_numpy(), chances.flatten().to_numpy().reshape(-1, 8).T)
+            yield pa.RecordBatch.from_arrays([context, symbol, pa.array(log10, pa.float32())], names=["context", "symbol", "log10"])
+
+    return weighed.where("node is null").select("context", "symbol", "chances").mapInArrow(
+        finish, "context long, symbol int, log10 float")
+
+
+def score_words(key: tuple, chunk: pa.Table, pairs: pa.Table) -> pa.Table:
+    """The score of every use of a chunk's words, from those of its pairs."""
+    batch = pa.ipc.open_stream(chunk.column("words")[0].as_buffer()).read_next_batch()
+    words, of, _ = marked_words(batch)
+    own = Pairs.find(words)
+    order = np.argsort(pairs.column("context").to_numpy() << 8 | pairs.column("symbol").to_numpy())
+    log10 = np.bincount(own.word, pairs.column("log10").to_numpy()[order][own.of], words.num_rows)
+    uses = batch.column("uses")
+    known = np.repeat(batch.column("known").to_numpy(), uses.value_lengths().to_numpy(zero_copy_only=False))
+    each = uses.flatten()
+    return pa.table({"block": each.field("block"), "code": each.field("code"), "known": known, "log10": pa.array(log10[of], pa.float32())})
 
 
 def latest_marks(words: Words, before: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -280,22 +304,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     blocks = stored(block_tables(docs), "text-blocks")
     uses = F.collect_list(F.struct("mark", "n", "block", "code")).alias("uses")
-    vocabulary = stored(blocks.where("word is not null").groupBy("word").agg(F.sum("n").alias("known"), uses), "vocabulary")
-    total, distinct = vocabulary.where("known > 0").agg(F.sum("known"), F.count("*")).first()
-    total = total or 0
-    tree = docs.sparkSession.sparkContext.broadcast(fit_tree(vocabulary))
-
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(batches):
-            words, of, _ = marked_words(batch)
-            lists = batch.column("uses")
-            known = np.repeat(batch.column("known").to_numpy(), lists.value_lengths().to_numpy(zero_copy_only=False))
-            each = lists.flatten()
-            yield pa.RecordBatch.from_arrays(
-                [each.field("block"), each.field("code"), pa.array(known), pa.array(tree.value.log10_words(words)[of], pa.float32())],
-                names=["block", "code", "known", "log10"])
-
-    values = vocabulary.mapInArrow(code, "block long, code int, known long, log10 float")
+    vocabulary = blocks.where("word is not null").groupBy("word").agg(F.sum("n").alias("known"), uses)
+    chunks = stored(chunk_words(vocabulary), "vocabulary")
+    total, distinct = (n or 0 for n in chunks.agg(F.sum("tokens"), F.sum("known")).first())
+    pairs = chunks.where("words is null").select("chunk", "context", "symbol", "n")
+    scored = pairs.drop("n").join(score_pairs(pairs), ["context", "symbol"])
+    words = chunks.where("words is not null").select(F.col("chunk").alias("word_chunk"), "words")
+    values = stored(words.groupBy("word_chunk").cogroup(scored.groupBy("chunk")).applyInArrow(
+        score_words, "block long, code int, known long, log10 float"), "word-scores")
 
     def add_up(key: tuple, texts: pa.Table, words: pa.Table) -> pa.Table:
         order = np.argsort(words.column("code").to_numpy())

@@ -9,7 +9,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 
 from tripwire.llm.context_tree import score_texts
 from tripwire.llm.credentials import STRONG, WEAK, find_credentials, span_text
