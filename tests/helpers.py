@@ -28,3 +28,16 @@ def canonical(df: pd.DataFrame, digits: int = 6) -> pd.DataFrame:
                 lambda v: "nan" if v != v else f"{v:.{digits}g}")
     df = df.astype(str)
     return df.sort_values(list(df.columns)).reset_index(drop=True)
+
+
+def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame) -> None:
+    """Every value agrees, in any row order; fractions may differ in the tenth digit."""
+    fractions = [c for c in got.columns if "float" in str(got[c].dtype) + str(expected[c].dtype)]
+    rows = []
+    for frame in (got, expected):
+        exact = canonical(frame.drop(columns=fractions).assign(_at=range(len(frame))), 17)
+        numbers = frame[fractions].astype(float).reset_index(drop=True)
+        exact = exact.set_index(exact.pop("_at").astype(float).astype(int)).sort_index()
+        whole = pd.concat([exact, numbers], axis=1)
+        rows.append(whole.sort_values(list(whole.columns)).reset_index(drop=True))
+    pd.testing.assert_frame_equal(*rows, check_dtype=False, rtol=1e-9, atol=1e-9)

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import canonical
 from tripwire.operators import features as feat
@@ -40,11 +41,7 @@ def test_stream_player_rates_equal_batch(spark, folder_name, threshold):
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
-def test_message_stats_equal_batch_on_closed_windows(spark, folder_name):
-    from datetime import timedelta
-
-    import pandas as pd
-
+def test_message_stats_equal_batch(spark, folder_name):
     from tripwire.plans import upkeep as upkeep_jobs
     from tripwire.sources import messages as msg
 
@@ -61,12 +58,16 @@ def test_message_stats_equal_batch_on_closed_windows(spark, folder_name):
     assert ((prices["avg_price"] - prices["avg_price_b"]).abs().fillna(0) <= 1e-9 * prices["avg_price_b"].abs().fillna(0) + 1e-9).all()
     for c in ["transaction_count", "total_quantity", "unique_players"]:
         assert (joined[c].fillna(-1) == joined[f"{c}_b"].fillna(-1)).all()
-    # Windows closed by the watermark (end at or before max time - 2 minutes) are all emitted.
-    newest = pd.to_datetime(firsts.agg({"event_timestamp": "max"}).first()[0])
-    closed = batch[pd.to_datetime(batch["window_start"]) + timedelta(minutes=1) <= newest - timedelta(minutes=2)]
-    assert len(closed) > 0
-    emitted = set(map(tuple, got[keys].astype(str).values))
-    assert all(tuple(r) in emitted for r in closed[keys].astype(str).values)
+    assert len(got) == len(batch) > 0
+
+
+def test_every_player_minute_gets_a_verdict(spark, tables):
+    """Also those of the last minutes, which no later event closes."""
+    got = streams.stream_verdicts(spark, tables)
+    keys = ["player_id", "window_start"]
+    batch = events(spark, tables).where("player_id is not null and event_timestamp is not null").select(
+        "player_id", F.date_trunc("minute", "event_timestamp").alias("window_start")).distinct()
+    assert got.count() == batch.count() == got.join(batch, keys, "left_semi").count()
 
 
 def test_folder_tables_and_late_files_are_streamed(spark, tables, tmp_path):

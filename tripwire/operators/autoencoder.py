@@ -274,7 +274,8 @@ def train_autoencoder(
     n = z.count()
     shards = max(1, math.ceil(n / ROWS_PER_SHARD))
     shard_of = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.lit(seed)), F.lit(shards)).cast("int")
-    data = z.withColumn("_shard", shard_of).persist(StorageLevel.MEMORY_AND_DISK)
+    # Dealt by shard once, so that no epoch shuffles the rows again.
+    data = z.withColumn("_shard", shard_of).repartition("_shard").persist(StorageLevel.MEMORY_AND_DISK)
     sort_keys = list(keys)
 
     flat = _flatten(_init_params(sizes, seed))

@@ -22,8 +22,9 @@ from tripwire.sources.tables import GAME_EVENTS_SCHEMA
 from tripwire.streaming import jobs, sinks
 from tripwire.streaming.sources import event_stream, message_stream
 
-STATS_SCHEMA = ("item_id bigint, location_id bigint, window_start timestamp, window_end timestamp, "
-                "transaction_count bigint, total_quantity bigint, unique_players bigint, avg_price double")
+TOTALS_KEYS = ["item_id", "location_id", "player_id", "window_start", "window_end"]
+TOTALS_SCHEMA = ("item_id bigint, location_id bigint, player_id string, window_start timestamp, window_end timestamp, "
+                 "transaction_count bigint, total_quantity bigint, price_sum double, price_count bigint")
 BAN_SCHEMA = "player_id string, item_id bigint, window_start timestamp, actions_per_minute bigint"
 RATE_SCHEMA = "player_id string, window_start timestamp, actions_per_minute bigint, item_count bigint"
 VERDICT_SCHEMA = ("player_id string, window_start timestamp, apm bigint, volume bigint, "
@@ -52,8 +53,8 @@ def stream_stats_per_minute(spark: SparkSession, tables_dir: str, run: str | Non
     use_utc(spark)
     base = _run_dir(spark, "stats_per_minute", run)
     out = os.path.join(base, "table")
-    _start(jobs.stats_per_minute(event_stream(spark, tables_dir)), "update", out, os.path.join(base, "checkpoint"))
-    return sinks.read_upserted(spark, out, ["item_id", "location_id", "window_start"], STATS_SCHEMA)
+    _start(jobs.event_totals(event_stream(spark, tables_dir)), "update", out, os.path.join(base, "checkpoint"))
+    return jobs.stats_per_minute(sinks.read_upserted(spark, out, TOTALS_KEYS, TOTALS_SCHEMA))
 
 
 def stream_ban_list(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
@@ -86,13 +87,13 @@ HAVING count(*) > 2000
 
 
 def stream_verdicts(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
-    """Verdicts of closed player-minutes from the event stream."""
+    """The latest verdict on every player-minute of the event stream."""
     use_utc(spark)
     base = _run_dir(spark, "verdicts", run)
     out = os.path.join(base, "table")
     net = autoencoder(spark, tables_dir)
-    _start(jobs.verdicts(event_stream(spark, tables_dir), net), "append", out, os.path.join(base, "checkpoint"))
-    return sinks.read_batches(spark, out, VERDICT_SCHEMA).drop("batch")
+    _start(jobs.verdicts(event_stream(spark, tables_dir), net), "update", out, os.path.join(base, "checkpoint"))
+    return sinks.read_upserted(spark, out, ["player_id", "window_start"], VERDICT_SCHEMA)
 
 
 def ingest_writer(table: str, quarantine: str, unseen=upkeep.new_events):
@@ -138,12 +139,14 @@ def ingest_event_stream(spark: SparkSession, tables_dir: str, run: str | None =
 
 
 def stream_message_stats(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
-    """Per-minute vectors straight from queue messages, one streaming job."""
+    """Per-minute vectors straight from queue messages; invalid ones go to a quarantine table."""
     use_utc(spark)
     base = _run_dir(spark, "message_stats", run)
-    out = os.path.join(base, "table")
-    _start(jobs.message_stats(message_stream(spark, tables_dir)), "append", out, os.path.join(base, "checkpoint"))
-    return sinks.read_batches(spark, out, STATS_SCHEMA).drop("batch", "window_end")
+    out, messages = os.path.join(base, "table"), message_stream(spark, tables_dir)
+    _start(msg.quarantined(msg.parse_messages(messages)), "append", os.path.join(base, "quarantine"),
+           os.path.join(base, "quarantine_checkpoint"))
+    _start(jobs.message_totals(messages), "update", out, os.path.join(base, "checkpoint"))
+    return jobs.stats_per_minute(sinks.read_upserted(spark, out, TOTALS_KEYS, TOTALS_SCHEMA)).drop("window_end")
 
 
 def live_exploit_alerts(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
@@ -165,10 +168,10 @@ def live_exploit_alerts(spark: SparkSession, tables_dir: str, run: str | None =
     )
     bans_out, verdicts_out = os.path.join(base, "bans"), os.path.join(base, "verdicts")
     _start(jobs.ban_alerts(landed), "update", bans_out, os.path.join(base, "ban_ckpt"))
-    _start(jobs.verdicts(landed, autoencoder(spark, tables_dir)), "append", verdicts_out,
+    _start(jobs.verdicts(landed, autoencoder(spark, tables_dir)), "update", verdicts_out,
            os.path.join(base, "verdict_ckpt"))
     bans = sinks.read_upserted(spark, bans_out, ["player_id", "item_id", "window_start"], BAN_SCHEMA)
-    verdicts = sinks.read_batches(spark, verdicts_out, VERDICT_SCHEMA)
+    verdicts = sinks.read_upserted(spark, verdicts_out, ["player_id", "window_start"], VERDICT_SCHEMA)
     return bans.select(
         F.lit("ban").alias("kind"), "player_id", "window_start",
         F.col("actions_per_minute").alias("apm"), F.lit(None).cast("double").alias("anomaly_score"),

@@ -22,30 +22,45 @@ def _windowed(stream: DataFrame, delay: str, ts: str = "event_timestamp") -> Dat
     return stream.where(F.col(ts).isNotNull()).withWatermark(ts, delay)
 
 
-def stats_per_minute(stream: DataFrame, delay: str = DELAY) -> DataFrame:
-    """Behaviour vectors per item, location and one-minute event-time window.
+def player_totals(events: DataFrame) -> DataFrame:
+    """Totals of each player per item, location and one-minute window, from a stream with a watermark.
 
-    Streaming aggregation cannot count distinct values, so distinct players
-    are the size of the window's player set; the set lives in state only
-    until the watermark closes the window.
+    Meant for ``update`` output into an upserted table, which then also holds the
+    windows still open when the stream stops; :func:`stats_per_minute` adds the
+    players up. State has one small row per player and key, so a hot item or
+    location is spread over all partitions and no row grows with its players.
     """
     return (
-        _windowed(stream, delay)
-        .groupBy(F.window("event_timestamp", "1 minute"), "item_id", "location_id")
+        events.groupBy(F.window("event_timestamp", "1 minute"), "item_id", "location_id", "player_id")
         .agg(
             F.count(F.lit(1)).alias("transaction_count"),
             F.sum("quantity").alias("total_quantity"),
-            F.size(F.collect_set("player_id")).cast("bigint").alias("unique_players"),
-            F.avg("price_per_item").alias("avg_price"),
+            F.sum("price_per_item").alias("price_sum"),
+            F.count("price_per_item").alias("price_count"),
         )
         .select(
-            "item_id", "location_id",
+            "item_id", "location_id", "player_id",
             F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-            "transaction_count", "total_quantity", "unique_players", "avg_price",
+            "transaction_count", "total_quantity", "price_sum", "price_count",
         )
     )
 
 
+def event_totals(stream: DataFrame, delay: str = DELAY) -> DataFrame:
+    """:func:`player_totals` of an event stream."""
+    return player_totals(_windowed(stream, delay))
+
+
+def stats_per_minute(totals: DataFrame) -> DataFrame:
+    """Behaviour vectors per item, location and window from the stored totals of their players."""
+    return totals.groupBy("item_id", "location_id", "window_start", "window_end").agg(
+        F.sum("transaction_count").alias("transaction_count"),
+        F.sum("total_quantity").alias("total_quantity"),
+        F.count("player_id").alias("unique_players"),
+        F.try_divide(F.sum("price_sum"), F.sum("price_count")).alias("avg_price"),
+    )
+
+
 def ban_alerts(stream: DataFrame, threshold: int = BAN_THRESHOLD, delay: str = DELAY) -> DataFrame:
     """Groups over ``threshold`` actions per player, item and minute, as they pass it.
 
@@ -98,7 +113,11 @@ def player_minute_vectors(stream: DataFrame, delay: str = DELAY) -> DataFrame:
 
 
 def verdicts(stream: DataFrame, net: Autoencoder, delay: str = DELAY) -> DataFrame:
-    """Autoencoder verdict of every player-minute, emitted once the minute closes."""
+    """Autoencoder verdict of every player-minute.
+
+    Meant for ``update`` output into an upserted table: a verdict is given while the
+    minute is still open, and later events replace it.
+    """
     scored = ae.score_vectors(player_minute_vectors(stream, delay), net, ["player_id", "window_start"])
     return scored.select("player_id", "window_start", "apm", "volume", "anomaly_score", "verdict")
 
@@ -109,43 +128,17 @@ def valid_events(messages: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*msg.EVENT_FIELDS, "publish_time", "message_id")
 
 
-def message_stats(messages: DataFrame, delay: str = DELAY) -> DataFrame:
-    """From raw messages to per-minute vectors: parse, validate, de-duplicate, aggregate.
+def message_totals(messages: DataFrame, delay: str = DELAY) -> DataFrame:
+    """:func:`player_totals` of raw messages: parse, validate, de-duplicate, aggregate.
 
     Repeated events are dropped by ``event_id`` alone with
     ``dropDuplicatesWithinWatermark``, so copies are recognised even if
     their event times differ; an id stays in state until the watermark
     passes its event time by ``delay``, after which a copy would be late for
     its window anyway.
-
-    The aggregation is chained: first per window, key and player (count,
-    quantity, price sum and price count), then per window and key, where the
-    distinct player count is the number of player rows. A hot item-location
-    minute thus keeps its players spread over the state of many partitions
-    instead of one growing player set, and both steps combine map-side.
     """
-    events = (
+    return player_totals(
         valid_events(messages)
         .withWatermark("event_timestamp", delay)
         .dropDuplicatesWithinWatermark(["event_id"])
     )
-    per_player = events.groupBy(
-        F.window("event_timestamp", "1 minute"), "item_id", "location_id", "player_id"
-    ).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("quantity").alias("_q"),
-        F.sum("price_per_item").alias("_ps"),
-        F.count("price_per_item").alias("_pn"),
-    )
-    per_key = per_player.groupBy(
-        F.window(F.window_time("window"), "1 minute").alias("window"), "item_id", "location_id"
-    ).agg(
-        F.sum("_n").alias("transaction_count"),
-        F.sum("_q").alias("total_quantity"),
-        F.count("player_id").alias("unique_players"),
-        F.try_divide(F.sum("_ps"), F.sum("_pn")).alias("avg_price"),
-    )
-    return per_key.select(
-        "item_id", "location_id", F.col("window.start").alias("window_start"),
-        "transaction_count", "total_quantity", "unique_players", "avg_price",
-    )
