@@ -181,6 +181,18 @@ def test_offsets_survive_compression():
         assert [coded.select(i) for i in range(0, len(values), 97)] == list(values)[::97]
 
 
+def test_known_words_do_not_change_ids(monkeypatch):
+    """Whether the words of earlier texts are known, or were forgotten."""
+    monkeypatch.setattr(token_files, "MOST_KNOWN", 300)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    used = token_files.WordEncoder(path, 1)
+    for text in make_texts():
+        batch = pa.array([text, "one more"])
+        ids, ends = used.ids(batch)
+        plain = [[*used.encode([t or ""])[0], 1] for t in batch.to_pylist()]
+        assert ids.tolist() == sum(plain, []) and ends.tolist() == [len(plain[0]), len(ids)]
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 

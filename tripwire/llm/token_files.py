@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -20,10 +21,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripwire.llm.words import find_words, pieces
+from tripwire.llm.words import Words, find_words, pieces
 
 BLOCK_BYTES = 8 << 20
 SELECT_STEP = 64
+MOST_KNOWN = 1 << 21
 WORDS_PER_CALL = 256
 BLOCK_SCHEMA = ("part int, block int, n_tokens long, doc_ids array<long>, width int, ids binary, "
                 "low_width int, low binary, high binary")
@@ -72,12 +74,13 @@ class EliasFano:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer file, each distinct word of a batch once.
+    """Encodes texts with a tokenizer file, each word it meets once.
 
     That is exact where the tokenizer drops white space and never joins words
     across it, which a few probes find out; other tokenizers get whole texts.
     Words of letters alone are encoded many in one call where the vocabulary marks
-    the last token of a word, so that the ids tell where each word ends.
+    the last token of a word, so that the ids tell where each word ends. Words are
+    kept with their ids, by fingerprint; past ``MOST_KNOWN`` words it starts afresh.
     """
 
     PROBES = ("a", "The", "don't", "x1,", "\u00e9t\u00e9.", "--", "end,")
@@ -97,6 +100,30 @@ class WordEncoder:
         if suffix:
             self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
+        self.forget()
+
+    def forget(self) -> None:
+        """Know no words. The pool of ids starts with the end id."""
+        self.keys, self.starts, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.pool = np.array([self.end_id], dtype=np.uint32)
+
+    def learn(self, words: Words, keys: np.ndarray, first: np.ndarray) -> None:
+        """Encode those of the distinct ``keys`` that are new; ``first`` is a place of each among the words."""
+        if len(self.keys) > MOST_KNOWN:
+            self.forget()
+        place = np.searchsorted(self.keys, keys)
+        new = np.append(self.keys, 0)[place] != keys
+        new |= place == len(self.keys)
+        first, place = first[new], place[new]
+        coded = self.encode_words([words.data[a:b].tobytes().decode()
+                                   for a, b in zip(words.starts[first], words.ends[first], strict=True)])
+        lengths = np.fromiter(map(len, coded), dtype=np.int32, count=len(coded))
+        ends = len(self.pool) + np.cumsum(lengths, dtype=np.int64)
+        self.pool = np.append(self.pool, np.fromiter(chain(*coded), dtype=np.uint32, count=lengths.sum()))
+        self.keys = np.insert(self.keys, place, keys[new])
+        self.starts = np.insert(self.starts, place, ends - lengths)
+        self.lengths = np.insert(self.lengths, place, lengths)
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -124,19 +151,23 @@ class WordEncoder:
             coded = [[*ids, self.end_id] for ids in self.encode([t or "" for t in texts.to_pylist()])]
             return np.array(list(chain(*coded)), dtype=np.int64), np.cumsum([len(ids) for ids in coded])
         words = find_words(texts)
-        _, first, code = np.unique(words.keys(), return_index=True, return_inverse=True)
-        distinct = [words.data[a:b].tobytes().decode() for a, b in zip(words.starts[first], words.ends[first], strict=True)]
-        coded = [[self.end_id], *self.encode_words(distinct)]
-        lengths = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
-        pool = np.fromiter(chain(*coded), dtype=np.int64, count=lengths.sum())
-        starts = np.cumsum(lengths) - lengths
-        order = np.insert(code + 1, words.bounds[1:], 0)
+        keys, first, code = np.unique(words.keys(), return_index=True, return_inverse=True)
+        self.learn(words, keys, first)
+        known = np.searchsorted(self.keys, keys)
+        starts, lengths = np.append(self.starts[known], 0), np.append(self.lengths[known], 1)
+        order = np.insert(code, words.bounds[1:], len(keys))
         sizes = lengths[order]
         ends = np.cumsum(sizes)
-        ids = pool[np.arange(ends[-1]) + np.repeat(starts[order] - ends + sizes, sizes)]
+        ids = self.pool[np.arange(ends[-1]) + np.repeat(starts[order] - ends + sizes, sizes)]
         return ids, ends[words.bounds[1:] + np.arange(len(texts))]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str, end_id: int) -> WordEncoder:
+    """The encoder of this Python worker, which later tasks on it use again."""
+    return WordEncoder(path, end_id)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, order: list[str] | None = None) -> None:
     """Encode every whole text of ``docs`` and store the blocks at ``path``.
 
@@ -152,7 +183,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, o
              .sortWithinPartitions(*(f"key_{i}" for i in range(len(keys)))).select("doc_id", "text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(tokenizer, end_id), TaskContext.get().partitionId()
+        encoder, part = word_encoder(tokenizer, end_id), TaskContext.get().partitionId()
         for block, batch in enumerate(pieces(batches, limit=BLOCK_BYTES)):
             ids, ends = encoder.ids(batch.column("text"))
             width = 2 if ids.max() < 1 << 16 else 4
