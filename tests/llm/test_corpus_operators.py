@@ -83,6 +83,28 @@ def test_line_runs_match_brute_force(spark):
     assert got[2].kept_text == texts[2]
 
 
+def test_every_long_enough_run_goes(spark):
+    """Against all runs of random lines, compared one by one; short whole copies go too."""
+    rng = random.Random(5)
+    pool = ["a", "b", "c d", "e f", "g h i", "j k l m n o"]
+    texts = ["\n".join(rng.choices(pool, k=rng.randint(1, 9))) for _ in range(60)]
+    frame = spark.createDataFrame([*enumerate(texts), (7, texts[7])], "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.kept_text for r in repeated_lines.remove_repeated_lines(frame).collect()}
+    seen, wholes = set(), set()
+    for i, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                run = tuple(lines[a:b])
+                if run in seen and (b - a >= 3 or len(words(" ".join(run))) >= 5):
+                    gone.update(range(a, b))
+            seen.update(tuple(lines[a:b]) for b in range(a + 1, len(lines) + 1))
+        if text in wholes:
+            gone.update(range(len(lines)))
+        wholes.add(text)
+        assert got[i] == "\n".join(line for at, line in enumerate(lines) if at not in gone)
+
+
 def test_near_duplicates_match_brute_force(docs, texts):
     got = near_duplicates.near_duplicate_classes(docs).collect()
     sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} or ({tuple(w)} if w else set()) for w in map(words, texts)]

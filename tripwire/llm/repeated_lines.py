@@ -1,20 +1,20 @@
-"""Removal of line runs that already occur in an earlier document.
-
-A document is a sequence of line ids, and every line starts a suffix. Prefix
-doubling ranks the suffixes of the whole corpus by their first line, then two,
-then four lines, each rank made from two of half the length. Suffixes of equal
-rank form an interval with that common prefix. Only suffixes that still share
-their rank with another document enter the next round. Doubling ends at
-``least_lines``: a longer repeated run consists of overlapping prefixes of that
-length, so their union is the maximal run and later copies of it are deleted.
-
-A rank is a hash rather than a position in sorted order, since only its equality
-matters here. That saves a global sort in every round.
+"""Removal of line runs that already occur earlier in the corpus.
+
+A run is a sequence of whole lines. It counts as repeated if it has enough lines
+or enough words, or is a whole document, and stands in an earlier document or
+further up in its own. All lines of such runs go, so maximal runs go whole.
+
+Runs are not compared at every length. A run that is long enough is the union of the
+shortest long-enough runs inside it: those that no line can be cut from at the end, and those
+that none can be cut from at the start. Each line starts at most one of the first kind and
+ends at most one of the second. Whether a run is of a kind depends on its lines alone, so
+equal runs are cut in the same way everywhere and equal keys find all of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,115 +22,115 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwire.llm.shared_passages import SPANS_SCHEMA, column, marked, settle, spans
-from tripwire.llm.storage import stored
-from tripwire.llm.words import find_words, mixed, pieces, span_keys
-
-LINES_SCHEMA = "doc_id long, text_key long, ranks array<long>, at array<int>"
-
-
-def line_ids(docs: DataFrame) -> DataFrame:
-    """The id of each line with a word, in order; every one starts a suffix."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            lines = pc.split_pattern(batch.column("text"), "\n")
-            flat = find_words(lines.flatten())
-            doc = np.repeat(np.arange(batch.num_rows), lines.value_lengths().to_numpy(zero_copy_only=False))
-            full = flat.counts > 0
-            ids = span_keys(flat.keys(), flat.bounds[:-1], flat.bounds[1:])[full].view(np.int64)
-            bounds = np.searchsorted(doc[full], np.arange(batch.num_rows + 1))
-            at = np.arange(len(ids)) - bounds[doc[full]]
-            lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(v)) for v in (ids, at.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), *lists],
-                                             names=["doc_id", "text_key", "ranks", "at"])
+from tripwire.llm.shared_passages import SPANS_SCHEMA, column, key_extremes, settle, spans
+from tripwire.llm.words import PIECE_BYTES, find_words, mixed, pieces, span_keys
 
-    return docs.mapInArrow(scan, LINES_SCHEMA)
+#: Sets the keys of whole short documents apart from those of runs inside documents.
+WHOLE = np.uint64(0x5851F42D4C957F2D)
 
 
-def flat_lists(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
-    lists = batch.column(name)
-    lengths = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    return lists.flatten().to_numpy(), np.r_[0, np.cumsum(lengths)]
-
-
-def suffix_ranks(texts: DataFrame, later_only: bool) -> DataFrame:
-    """Suffixes (``at``) whose rank another document shares, or an earlier one with ``later_only``."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ranks, bounds = flat_lists(batch, "ranks")
-            at, at_bounds = flat_lists(batch, "at")
-            doc = np.repeat(np.arange(batch.num_rows), np.diff(at_bounds))
-            yield spans(ranks[bounds[doc] + at].view(np.uint64), column(batch, "doc_id")[doc],
-                        column(batch, "text_key")[doc], at, later_only)
-
-    return settle(texts.select("doc_id", "text_key", "ranks", "at").mapInArrow(scan, SPANS_SCHEMA), later_only)
+@dataclass
+class Runs:
+    """The shortest long-enough runs of a column of texts, in order of their text.
 
+    Text ``d`` has ``lines[offsets[d]:offsets[d + 1]]``. ``full`` tells which of all lines have a word;
+    ``bounds[d]:bounds[d + 1]`` are those of text ``d``.
+    A run covers ``starts`` up to ``ends`` of them, and is number ``at`` of its text.
+    """
 
-def doubled(texts: DataFrame, step: int) -> DataFrame:
-    """Ranks of prefixes longer by ``step`` lines; suffixes too short for that end here."""
+    lines: pa.Array
+    offsets: np.ndarray
+    full: np.ndarray
+    bounds: np.ndarray
+    docs: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    at: np.ndarray
+    keys: np.ndarray
+
+    @classmethod
+    def find(cls, texts: pa.Array, least_lines: int, least_words: int) -> Runs:
+        split = pc.split_pattern(texts.fill_null(""), "\n")
+        lines = split.flatten()
+        words = find_words(lines)
+        full = words.counts > 0
+        sizes = split.value_lengths().to_numpy(zero_copy_only=False)
+        doc = np.repeat(np.arange(len(texts)), sizes)[full]
+        bounds = np.searchsorted(doc, np.arange(len(texts) + 1))
+        total, n = np.r_[0, np.cumsum(words.counts[full])], len(doc)
+        line = np.arange(n)
+        # The first end at which a run from each line is long enough, and the last start for each end.
+        end = np.minimum(line + least_lines, np.searchsorted(total, total[:-1] + least_words))
+        start = np.maximum(line + 1 - least_lines, np.searchsorted(total, total[1:] - least_words, "right") - 1)
+        from_start = np.flatnonzero(end <= bounds[doc + 1])
+        to_end = np.flatnonzero(start >= bounds[doc])
+        to_end = to_end[end[start[to_end]] != to_end + 1]
+        first = bounds[:-1][np.diff(bounds) > 0]
+        short = first[end[first] > bounds[doc[first] + 1]]
+        starts = np.r_[from_start, start[to_end], short]
+        ends = np.r_[end[from_start], to_end + 1, bounds[doc[short] + 1]]
+        ids = span_keys(words.keys(), words.bounds[:-1], words.bounds[1:])[full]
+        keys = span_keys(ids, starts, ends)
+        keys[len(keys) - len(short):] ^= WHOLE
+        order = np.argsort(doc[starts], kind="stable")
+        docs = doc[starts][order]
+        at = np.arange(len(docs)) - np.searchsorted(docs, docs)
+        return cls(lines, np.r_[0, np.cumsum(sizes)], full, bounds, docs, starts[order], ends[order], at, keys[order])
+
+
+def later_runs(docs: DataFrame, least_lines: int, least_words: int) -> DataFrame:
+    """The numbers (``at``) of each text's runs that stand in an earlier document or further up."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ranks, bounds = flat_lists(batch, "ranks")
-            at, at_bounds = flat_lists(batch, "at")
-            sizes = np.diff(bounds)
-            doc = np.repeat(np.arange(batch.num_rows), sizes)
-            place = np.arange(len(ranks)) - bounds[doc]
-            whole = place < sizes[doc] - step
-            first = np.flatnonzero(whole)
-            pairs = mixed(ranks[first].view(np.uint64) * np.uint64(3) + mixed(ranks[first + step].view(np.uint64)))
-            new_bounds = np.r_[0, np.cumsum(np.maximum(sizes - step, 0))]
-            at_doc = np.repeat(np.arange(batch.num_rows), np.diff(at_bounds))
-            keep = at < sizes[at_doc] - step
-            at_new = np.r_[0, np.cumsum(np.bincount(at_doc[keep], minlength=batch.num_rows))]
+        for batch in pieces(batches, limit=PIECE_BYTES):
+            runs = Runs.find(batch.column("text"), least_lines, least_words)
+            ids, text_keys = column(batch, "doc_id")[runs.docs], column(batch, "text_key")[runs.docs]
+            # A text is never cut, so what it repeats of itself is known here.
+            first = key_extremes(mixed(runs.keys + mixed(runs.docs.astype(np.uint64) + WHOLE)), ids)[2]
+            yield spans(runs.keys[first], ids[first], text_keys[first], runs.at[first], True)
+            again = ~first
+            own = mixed(text_keys[again].view(np.uint64) + ids[again].view(np.uint64)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"),
-                 pa.ListArray.from_arrays(pa.array(new_bounds, pa.int32()), pa.array(pairs.view(np.int64))),
-                 pa.ListArray.from_arrays(pa.array(at_new, pa.int32()), pa.array(at[keep], pa.int32()))],
-                names=["doc_id", "text_key", "ranks", "at"])
+                [pa.array(own), pa.array(np.ones(len(own), dtype=bool)), pa.array(ids[again]), pa.array(text_keys[again]),
+                 pa.array(runs.at[again].astype(np.int32))], names=["key", "settled", "doc_id", "text_key", "at"])
 
-    return texts.select("doc_id", "text_key", "ranks", "at").mapInArrow(scan, LINES_SCHEMA)
+    return settle(docs.mapInArrow(scan, SPANS_SCHEMA), later_only=True)
 
 
-def remove_repeated_lines(docs: DataFrame, least_lines: int = 3) -> DataFrame:
-    """Every row of ``docs`` without the lines that repeat an earlier document's.
+def remove_repeated_lines(docs: DataFrame, least_lines: int = 3, least_words: int = 5) -> DataFrame:
+    """Every row of ``docs`` without the lines that repeat earlier ones.
 
-    A line goes if it lies in a run of ``least_lines`` or more lines that a document
-    with a smaller id has too. Lines are equal if their words are; lines without
-    a word do not count and stay. Returns ``doc_id``, ``n_lines`` (those with a word),
-    ``n_removed``, ``longest_run`` (of removed lines) and ``kept_text``.
+    A line goes if it lies in a run that a document with a smaller id has too, or that begins
+    further up in the same document. The run has ``least_lines`` lines or ``least_words`` words
+    or more; a shorter one counts if it is all of both documents. Lines are equal if their words
+    are; lines without a word do not count and stay. Returns ``doc_id``, ``n_lines`` (those with
+    a word), ``n_removed``, ``longest_run`` (of removed lines) and ``kept_text``.
 
     Null and empty texts have no lines and come back as empty texts. Rows that repeat an id are
     no earlier document for each other; rows without an id are returned whole.
     Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    usable = docs.where("doc_id is not null and text is not null").dropDuplicates(["doc_id", "text_key"])
-    texts, length = stored(line_ids(usable.select("doc_id", "text_key", "text")), "lines"), 1
-    while length < least_lines:
-        step = min(length, least_lines - length)
-        shared = suffix_ranks(texts, later_only=False)
-        texts = stored(doubled(texts.drop("at").join(shared, ["doc_id", "text_key"]), step), "suffixes")
-        length += step
-    removed = suffix_ranks(texts, later_only=True)
+    removed = later_runs(docs.where("doc_id is not null and text is not null"), least_lines, least_words)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, starts in zip(batch.column("text").to_pylist(), batch.column("at").to_pylist(), strict=True):
-                lines = (text or "").split("\n")
-                full = np.array([bool(line.encode().split()) for line in lines])
-                gone = np.zeros(len(lines), dtype=bool)
-                gone[full] = marked(np.array(starts or [], dtype=np.int64), least_lines, int(full.sum()))
-                runs = np.diff(np.flatnonzero(np.r_[True, ~gone[full], True])) - 1
-                rows.append((int(full.sum()), int(gone.sum()), int(runs.max()),
-                             "\n".join(line for line, g in zip(lines, gone, strict=True) if not g)))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
+        for batch in pieces(batches, limit=PIECE_BYTES):
+            runs, found = Runs.find(batch.column("text"), least_lines, least_words), batch.column("at")
+            doc = np.repeat(np.arange(batch.num_rows), found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            run = np.searchsorted(runs.docs, doc) + found.flatten().to_numpy()
+            n = int(runs.bounds[-1])
+            edges = np.bincount(runs.starts[run], minlength=n + 1) - np.bincount(runs.ends[run], minlength=n + 1)
+            gone = np.cumsum(edges[:n]) > 0
+            keep = np.ones(len(runs.full), dtype=bool)
+            keep[runs.full] = ~gone
+            kept = np.r_[0, np.cumsum(keep)][runs.offsets]
+            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(kept, pa.int32()), runs.lines.filter(pa.array(keep))), "\n")
+            longest = [int(np.diff(np.flatnonzero(np.r_[True, ~gone[a:b], True])).max()) - 1
+                       for a, b in zip(runs.bounds[:-1], runs.bounds[1:], strict=True)]
+            removed_lines = np.diff(np.r_[0, np.cumsum(gone)][runs.bounds])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True))],
-                names=["doc_id", "n_lines", "n_removed", "longest_run", "kept_text"])
+                [batch.column("doc_id"), pa.array(np.diff(runs.bounds), pa.int64()), pa.array(removed_lines, pa.int64()),
+                 pa.array(longest, pa.int64()), texts], names=["doc_id", "n_lines", "n_removed", "longest_run", "kept_text"])
 
     return (docs.join(removed, ["doc_id", "text_key"], "left").select("doc_id", "text", "at")
             .mapInArrow(cut, "doc_id long, n_lines long, n_removed long, longest_run long, kept_text string"))
