@@ -258,6 +258,18 @@ def test_weak_secrets_need_a_partner(spark):
     assert spans == {0: "", 1: "linked:15:28", 2: "", 3: "assign:15:28", 4: "access:4:24", 5: "hex:0:24", 6: "", 7: ""}
 
 
+def test_secrets_in_configuration_are_linked(spark):
+    """All credentials here are made up for the test."""
+    key = "AKIA" + "B2" * 8
+    texts = [f"aws_access_key_id = {key}\naws_secret_access_key = madeUp/Secret+1", "DB_USER=admin1\nDB_PASS=hunter22",
+             "user-name: admin1, smtp-pwd-2: hunter22", "user_pwd=hunter22", f"aws_access_key_id = {key}",
+             "aws_secret_access_key = madeUp/Secret+1", "DB_USER=admin1 compass=hunter22"]
+    got = credentials.find_credentials(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    linked = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "linked"] for r in got.collect()}
+    assert linked == {0: ["secret_access_key = madeUp/Secret+1"], 1: ["PASS=hunter22"], 2: ["pwd-2: hunter22"],
+                      3: [], 4: [], 5: [], 6: []}
+
+
 def test_rules_and_trust_decide_urls(spark):
     link = '<a href="http://{}/">x</a>'
     pages = [("https://A.Example.net/en/1", link.format("friend.io")), ("http://bad.net/x?y", ""),

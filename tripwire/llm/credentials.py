@@ -30,9 +30,16 @@ STRONG = (
     Kind("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     Kind("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-WEAK = Kind("linked", rf"(?i:\b(pass|pwd|passphrase|credential|auth|private_?key)){GLUE}([A-Za-z0-9+/_.=@!-]+)", 2, 6)
+# Names may be part of longer ones, as in DB_PASS or user-name-2. The last part tells what the value is:
+# access_key_id is no secret and user_pwd no identifier, so neither confirms itself.
+BEFORE, AFTER = r"(?<![\p{L}\p{N}])", r"(?:[_-][A-Za-z0-9_-]{0,100}+)?"
+NO_SECRET = r"(?<![_-](?:id|user|username|login|account|name|url|uri|host))"
+NO_IDENTIFIER = r"(?<![_-](?:pass|passwd|password|pwd|passphrase|credential|auth|secret|token|key))"
+WEAK_NAMES = "pass|pwd|passphrase|credential|auth|private[_-]?key|(?:secret[_-]?)?access[_-]?key|secret[_-]?key"
+IDENTIFIERS = "user|username|login|account|client[_-]?id|access[_-]?key[_-]?id"
+WEAK = Kind("linked", rf"(?i:{BEFORE}({WEAK_NAMES}){AFTER}{NO_SECRET}){GLUE}([A-Za-z0-9+/_.=@!-]+)", 2, 6)
 PARTNERS = (
-    Kind("identifier", rf"(?i:\b(user|username|login|account|client_?id)){GLUE}([A-Za-z0-9@_.-]+)", 2, 3),
+    Kind("identifier", rf"(?i:{BEFORE}({IDENTIFIERS}){AFTER}{NO_IDENTIFIER}){GLUE}([A-Za-z0-9@_.-]+)", 2, 3),
     Kind("endpoint", r"\b[a-z][a-z0-9+]*://[A-Za-z0-9._~@:/?=&%-]+", 0, 8),
 )
 KINDS = (*STRONG, WEAK, *PARTNERS)
