@@ -282,6 +282,14 @@ def test_rules_and_trust_decide_urls(spark):
                    5: ("", "", None, "allow"), 6: ("", "", None, "allow"), 7: ("example.net", "", None, "allow")}
 
 
+def test_one_blocked_page_does_not_block_its_host(spark):
+    urls = ["http://example.com/de/1", "http://example.com/en/1", "http://example.com/en/2",
+            *(f"http://www.example.com/de/{i}" for i in range(3)), "http://www.example.com/en"]
+    frame = spark.createDataFrame([(i, u, "") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in host_trust.judge_urls(frame).collect()}
+    assert [got[i] for i in range(7)] == ["block", "allow", "allow", "block", "block", "block", "block"]
+
+
 def test_rule_statistics_match_brute_force(texts):
     texts = [*texts, "a b c d e f\na b c d e f\n\n", "### |x|"]
     got = quality_forest.text_counts(pa.array(texts, pa.string()))

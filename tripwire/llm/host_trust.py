@@ -3,7 +3,8 @@
 Rules decide the URLs they fit. For all others the host counts. Trust starts at
 hosts whose pages rules allow and follows links; distrust starts at hosts
 whose pages rules block and follows links backwards, since a host that links to
-blocked ones is suspect. Both are personalised PageRanks.
+blocked ones is suspect. Both are personalised PageRanks that start from the share of
+a host's pages that rules allow or block, so one blocked page does not condemn a large host.
 """
 
 from __future__ import annotations
@@ -53,12 +54,12 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> D
     """Personalised PageRank of every host (``kind``, ``host``, ``rank``) for each kind of seed.
 
     ``links`` has ``kind``, ``source``, ``target`` and ``count``; ``seeds`` has ``kind``, ``host`` and
-    ``seed``, which sums to 1 for each kind. Each round shortens the rest by ``damping``.
+    ``seed``, the host's rank before links add to it. Each round shortens the rest by ``damping``.
     """
     total = links.groupBy("kind", "source").agg(F.sum("count").alias("total"))
     links = stored(links.join(total, ["kind", "source"]).select(
         "kind", F.col("source").alias("host"), "target", (F.col("count") / F.col("total")).alias("share")), "link-shares")
-    start = seeds.select("kind", "host", (F.col("seed") * (1 - damping)).alias("rank"))
+    start = seeds.select("kind", "host", F.col("seed").alias("rank"))
     ranks = start
     for done in range(1, rounds + 1):
         passed = ranks.join(links, ["kind", "host"]).select(
@@ -69,12 +70,14 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> D
     return ranks
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, damping: float = 0.85, rounds: int = 12) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, damping: float = 0.85, rounds: int = 12,
+               least_distrust: float = 0.5) -> DataFrame:
     """The verdict on the URL of every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (that decided, or null), ``verdict`` (allow or
     block), ``trust`` and ``distrust`` of the host. Without a rule, a host whose distrust
-    exceeds its trust is blocked. So hosts that links do not reach are allowed.
+    exceeds its trust by more than ``least_distrust`` is blocked. Without links that means that
+    rules block more of its pages than they allow, by over half of all its pages.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed.
     Null html has no links. Repeated rows are judged one by one. Other columns are ignored.
@@ -89,12 +92,12 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, damping: f
     links = host_links(parts)
     backwards = links.select(F.lit("block").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "count")
     links = links.select(F.lit("allow").alias("kind"), "source", "target", "count").unionByName(backwards)
-    hosts = parts.where("kind != 'none'").groupBy("kind", "host").count()
-    totals = hosts.groupBy("kind").agg(F.sum("count").alias("total"))
-    seeds = stored(hosts.join(totals, "kind").select("kind", "host", (F.col("count") / F.col("total")).alias("seed")), "host-seeds")
+    shares = parts.groupBy("host").agg(*(F.avg((F.col("kind") == k).cast("double")).alias(k) for k in ("allow", "block")))
+    seeds = shares.unpivot("host", ["allow", "block"], "kind", "seed").where("seed > 0")
+    seeds = stored(seeds.select("kind", "host", "seed"), "host-seeds")
     ranks = spread(links, seeds, damping, rounds).groupBy("host").pivot("kind", ["allow", "block"]).agg(F.first("rank"))
     judged = parts.drop("html").join(ranks.withColumnsRenamed({"allow": "trust", "block": "distrust"}), "host", "left")
     judged = judged.fillna(0.0, ["trust", "distrust"])
-    by_host = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
+    by_host = F.when(F.col("distrust") - F.col("trust") > least_distrust, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule",
                          F.when(F.col("rule").isNull(), by_host).otherwise(F.col("kind")).alias("verdict"), "trust", "distrust")
