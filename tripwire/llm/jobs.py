@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripwire.llm.context_tree import score_texts
 from tripwire.llm.credentials import STRONG, WEAK, find_credentials, span_text
 from tripwire.llm.decontamination import find_leaks
+from tripwire.llm.host_trust import judge_urls
 from tripwire.llm.near_duplicates import near_duplicate_classes
 from tripwire.llm.quality_forest import COUNTS, judge_quality
 from tripwire.llm.repeated_lines import remove_repeated_lines
@@ -83,6 +84,11 @@ def credential_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.sha2(span_text(strong), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
 
 
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The verdict on every page's URL."""
+    return judge_urls(table(spark, tables_dir, "pages"))
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark items."""
     return find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
