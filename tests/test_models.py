@@ -138,7 +138,9 @@ def test_detection_sees_a_replaced_event_table(spark, tables, tmp_path):
     from tripwire.plans.inputs import events
 
     folder = tmp_path / "tables"
-    shutil.copytree(tables, folder, ignore=shutil.ignore_patterns("game_events.parquet"))
+    folder.mkdir()
+    for name in ("model_centroids", "model_scalers"):
+        shutil.copyfile(f"{tables}/{name}.parquet", folder / f"{name}.parquet")
     for part in ("event_id % 2 = 0", "event_id % 7 = 0"):
         events(spark, tables).where(part).write.mode("overwrite").parquet(str(folder / "game_events.parquet"))
         groups = features.stats_per_minute(spark, str(folder)).count()
