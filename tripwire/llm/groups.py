@@ -1,0 +1,23 @@
+"""Joining rows with a summary of their group, whatever the size of the largest group."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: A group is large if it has more than one in this many of all rows, so there are never more large groups than this.
+LARGE = 10_000
+
+
+def with_group(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``rows`` left-joined with ``groups``: one row for each ``key``, with its number of rows as ``n``.
+
+    A shuffled join brings all rows of a key to one task. Rows of large groups are therefore joined
+    where they are, with the few large groups sent to every task. Both inputs are read
+    twice and should be stored. Rows with a null key match no group.
+    """
+    large = F.broadcast(groups.where(F.col("n") > groups.agg(F.sum("n")).first()[0] / LARGE)) if groups.head(1) else None
+    if large is None:
+        return rows.join(groups, key, "left")
+    small = groups.join(large.select(key), key, "left_anti")
+    return rows.join(large, key).unionByName(rows.join(large.select(key), key, "left_anti").join(small, key, "left"))

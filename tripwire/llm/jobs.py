@@ -15,11 +15,13 @@ from tripwire.llm.credentials import STRONG, WEAK, find_credentials, span_text
 from tripwire.llm.decontamination import find_leaks
 from tripwire.llm.host_trust import judge_urls
 from tripwire.llm.near_duplicates import near_duplicate_classes
+from tripwire.llm.page_archives import read_page_archives, write_page_archives
 from tripwire.llm.quality_forest import COUNTS, judge_quality
 from tripwire.llm.repeated_lines import remove_repeated_lines
 from tripwire.llm.shared_passages import remove_shared_passages
 from tripwire.llm.source_mixing import in_mixed_order, mix_sources
 from tripwire.llm.storage import new_folder
+from tripwire.llm.target_resampling import resample
 from tripwire.llm.token_files import block_documents, read_token_files, write_token_files
 
 
@@ -109,3 +111,16 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without line runs of earlier ones."""
     left = remove_repeated_lines(table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_lines", "n_removed", "longest_run", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they resemble the benchmark."""
+    return resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store all pages in web archives and digest what the archives hold."""
+    path = new_folder(spark, "archives")
+    write_page_archives(table(spark, tables_dir, "pages"), path)
+    return read_page_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
