@@ -23,15 +23,12 @@ def running_sum(df: DataFrame, order: Sequence[Column], value: Column, name: str
     return ranges.join(before, "_range").withColumn(name, total).drop("_range", "_value", "_before")
 
 
-def largest_before(df: DataFrame, order: Sequence[Column], value: Column, name: str) -> DataFrame:
-    """Add ``name``: the largest ``value`` of all rows before each row in ``order``; null for the first.
-
-    ``order`` should tell all rows apart.
-    """
-    ranges, before = _ranges(df, order, value, F.max)
-    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def largest_before(df: DataFrame, order: Column, value: Column, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` of all rows with a smaller ``order``, a whole number; null if there are none."""
+    ranges, before = _ranges(df.withColumn("_order", order), [F.col("_order")], value, F.max)
+    within = Window.partitionBy("_range").orderBy("_order").rangeBetween(Window.unboundedPreceding, -1)
     largest = F.greatest("_before", F.max("_value").over(within))
-    return ranges.join(before, "_range").withColumn(name, largest).drop("_range", "_value", "_before")
+    return ranges.join(before, "_range").withColumn(name, largest).drop("_range", "_value", "_before", "_order")
 
 
 def _ranges(df, order, value, total) -> tuple[DataFrame, DataFrame]:

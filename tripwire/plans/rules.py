@@ -63,3 +63,18 @@ WHERE player_id IS NOT NULL AND event_timestamp IS NOT NULL
 GROUP BY 1, 2
 HAVING count(*) > 2000
 """
+
+
+def ban_threshold_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups and players that every possible ban threshold would catch."""
+    return rules.threshold_curve(events(spark, tables_dir))
+
+
+BAN_THRESHOLD_CURVE_SQL = """
+WITH g AS (SELECT player_id, count(*) AS rate FROM game_events
+           GROUP BY player_id, item_id, date_trunc('minute', event_timestamp)),
+t AS (SELECT rate AS threshold, count(*) AS groups_at FROM g GROUP BY rate)
+SELECT threshold, groups_at, (SELECT count(*) FROM g WHERE rate > threshold) AS banned_groups,
+       (SELECT count(DISTINCT player_id) FROM g WHERE rate > threshold) AS banned_players
+FROM t
+"""

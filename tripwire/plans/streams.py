@@ -14,8 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.operators import upkeep
-from tripwire.plans.inputs import autoencoder
+from tripwire.operators import lateness, upkeep
+from tripwire.plans.inputs import autoencoder, events
 from tripwire.session import job_dir, use_utc
 from tripwire.sources import messages as msg
 from tripwire.sources.tables import GAME_EVENTS_SCHEMA
@@ -57,6 +57,25 @@ def stream_stats_per_minute(spark: SparkSession, tables_dir: str, run: str | Non
     return jobs.stats_per_minute(sinks.read_upserted(spark, out, TOTALS_KEYS, TOTALS_SCHEMA))
 
 
+def watermark_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and behaviour vectors that each watermark delay would lose, to choose the delay of the live jobs."""
+    return lateness.watermark_loss(events(spark, tables_dir))
+
+
+WATERMARK_LOSS_SQL = """
+WITH a AS (SELECT ingested_at, max(event_timestamp) AS latest FROM game_events WHERE event_timestamp IS NOT NULL GROUP BY 1),
+m AS (SELECT ingested_at, max(latest) OVER (ORDER BY ingested_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM a),
+e AS (SELECT item_id, location_id, date_trunc('minute', event_timestamp) AS minute, seen
+      FROM game_events JOIN m USING (ingested_at) WHERE event_timestamp IS NOT NULL),
+d AS (SELECT unnest([0, 1, 2, 5, 10, 30, 60, 180, 1440, 2880]) AS delay_minutes),
+l AS (SELECT delay_minutes, item_id, location_id, minute, count(*) AS n
+      FROM d, e WHERE minute + INTERVAL 1 MINUTE <= seen - to_minutes(delay_minutes) GROUP BY ALL)
+SELECT CAST(d.delay_minutes AS INTEGER) AS delay_minutes, CAST(coalesce(sum(n), 0) AS BIGINT) AS late_rows,
+       coalesce(sum(n), 0) / nullif((SELECT count(*) FROM e), 0) AS late_share, count(n) AS damaged_groups
+FROM d LEFT JOIN l USING (delay_minutes) GROUP BY d.delay_minutes
+"""
+
+
 def stream_ban_list(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Ban alerts raised from the event stream, upserted into the ban table."""
     use_utc(spark)
