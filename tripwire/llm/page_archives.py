@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm.groups import with_group
+from tripwire.operators.groups import with_group
 from tripwire.llm.storage import stored
 from tripwire.llm.warc import HTTP, use_warc
 
