@@ -34,7 +34,7 @@ SCHEMA = ", ".join(f"{name} string" for name in FIELDS) + ", payload_bytes long,
 ARROW_SCHEMA = pa.schema([*((name, pa.string()) for name in FIELDS), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP = "application/http; msgtype=response"
-PARTITION_BYTES, BATCH_BYTES = 128 << 20, 8 << 20
+PARTITION_BYTES, BATCH_BYTES = 32 << 20, 8 << 20
 
 
 def open_file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -148,7 +148,7 @@ class WarcReader(DataSourceReader):
         groups, room = [], 0
         for f in sorted(found, key=lambda f: f.path):
             if f.is_file and f.path.endswith((".warc", ".warc.gz")):
-                if f.size > room:
+                if not groups or f.size > room:
                     groups.append([])
                     room = PARTITION_BYTES
                 groups[-1].append(f.path)
