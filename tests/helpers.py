@@ -26,7 +26,7 @@ def canonical(df: pd.DataFrame, digits: int = 6) -> pd.DataFrame:
         elif pd.api.types.is_numeric_dtype(df[c]) and not pd.api.types.is_bool_dtype(df[c]):
             df[c] = pd.to_numeric(df[c]).astype(float).map(
                 lambda v: "nan" if v != v else f"{v:.{digits}g}")
-    df = df.astype(str)
+    df = df.astype(str).replace("NaT", "None")
     return df.sort_values(list(df.columns)).reset_index(drop=True)
 
 

@@ -207,57 +207,86 @@ def compare_to_normal(suspects: DataFrame, features: DataFrame, model: KMeansMod
 # ---------------------------------------------------------------- training
 
 
+# Most rows that one part of the training rows holds.
+PART_ROWS = 4_000_000
+
+
+def in_parts(df: DataFrame) -> DataFrame:
+    """``df`` dealt to parts and sorted in each by its own values, so that equal tables give equal parts.
+
+    Sums over a part then always add up in the same order, however the table was partitioned before.
+    """
+    parts = max(8, df.count() // PART_ROWS)
+    return lineage_cut(df.repartition(parts, *df.columns).sortWithinPartitions(*df.columns))
+
+
+def totals(df: DataFrame, by: list[str], **sums) -> dict[tuple, dict[str, float]]:
+    """Exactly repeatable sums of the rows of :func:`in_parts` for each value of ``by``."""
+    rows = df.groupBy(F.spark_partition_id().alias("_part"), *by).agg(*[e.alias(n) for n, e in sums.items()]).collect()
+    found: dict[tuple, list] = {}
+    for r in rows:
+        found.setdefault(tuple(r[c] for c in by), []).append(r)
+    # fsum rounds once, so the order of the parts doesn't matter either.
+    return {key: {n: math.fsum(r[n] or 0 for r in rs) for n in sums} for key, rs in found.items()}
+
+
 def fit_standardizer(df: DataFrame, cols) -> Scaler:
     """Mean and population standard deviation per column; a deviation of 0 becomes 1."""
-    aggs = []
-    for c in cols:
-        aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
-    row = df.agg(*aggs).first()
-    means = tuple(float(row[f"m_{c}"] or 0.0) for c in cols)
-    stds = tuple(float(row[f"s_{c}"]) if row[f"s_{c}"] else 1.0 for c in cols)
+    sums = totals(df, [], **{f"n_{c}": F.count(c) for c in cols}, **{f"s_{c}": F.sum(F.col(c).cast("double")) for c in cols}).get((), {})
+    means = tuple(sums[f"s_{c}"] / sums[f"n_{c}"] if sums.get(f"n_{c}") else 0.0 for c in cols)
+    squares = totals(df, [], **{c: F.sum(F.pow(F.col(c) - F.lit(m), F.lit(2))) for c, m in zip(cols, means)}).get((), {})
+    stds = tuple(math.sqrt(squares[c] / sums[f"n_{c}"]) or 1.0 if sums.get(f"n_{c}") else 1.0 for c in cols)
     return Scaler(tuple(cols), means, stds)
 
 
+def first_centers(z: DataFrame, zcols: list[str], k: int, seed: int) -> list[tuple[float, ...]]:
+    """Starting centres drawn one by one, each row with a chance in proportion to its squared distance from those before.
+
+    A row's luck is a hash of its values and the seed; the row that would come up first in a
+    race at a speed of its distance is taken. Each draw is one aggregation over all rows.
+    """
+    luck = -F.log((F.xxhash64(*z.columns, F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52))
+    chosen: list[tuple[float, ...]] = []
+    while len(chosen) < k:
+        space = KMeansModel("", Scaler(tuple(zcols), (0.0,) * len(zcols), (1.0,) * len(zcols)), dict(enumerate(chosen)))
+        distance = nearest_center([F.col(c) for c in zcols], space)["d2"] if chosen else F.lit(1.0)
+        row = z.where(distance > 0).agg(F.min_by(F.struct(*zcols), F.struct(luck / distance, *zcols)).alias("c")).first()
+        if row.c is None:
+            break
+        chosen.append(tuple(row.c))
+    return chosen
+
+
 def train_kmeans(
     features: DataFrame,
     cols,
     k: int = 5,
     seed: int = 42,
     name: str = "kmeans",
-    max_iter: int = 100,
+    max_iter: int = 300,
 ) -> KMeansModel:
     """Train k-means on standardised ``cols`` and return ids in raw-centre order.
 
-    MLlib's k-means|| picks the starting centres; Lloyd iterations written as
-    one aggregation each (k rows to the driver) then run until no centre
-    moves, so every centre is exactly the mean of the rows nearest to it.
-    Empty clusters are dropped. Rows are sorted within their partitions
-    before fitting so that the same input and seed give the same model.
+    Lloyd iterations, one aggregation each, run until no centre moves, so every centre is
+    exactly the mean of the rows nearest to it. Empty clusters are dropped. Columns besides
+    ``cols`` only tell rows apart. The same rows and seed give the same model, however they are partitioned.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
     cols = list(cols)
-    # Written once below the shared folder: the scaler pass and every
-    # iteration read it, and a lost executor re-reads files instead of
-    # re-aggregating the event log.
-    features = lineage_cut(features.select(*cols))
+    features = in_parts(features)
     scaler = fit_standardizer(features, cols)
     zcols = [f"_z{i}" for i in range(len(cols))]
-    z = features.select(*[e.alias(n) for e, n in zip(zscores_null_as_zero(cols, scaler), zcols)])
-    z = z.sortWithinPartitions(*zcols).persist(StorageLevel.MEMORY_AND_DISK)
+    keys = [c for c in features.columns if c not in cols]
+    z = features.select(*keys, *[e.alias(n) for e, n in zip(zscores_null_as_zero(cols, scaler), zcols)])
+    z = z.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        vectors = VectorAssembler(inputCols=zcols, outputCol="_vec").transform(z)
-        fitted = KMeans(k=k, seed=seed, featuresCol="_vec", maxIter=20).fit(vectors)
-        centers = {i + 1: tuple(float(v) for v in c) for i, c in enumerate(fitted.clusterCenters())}
+        centers = dict(enumerate(first_centers(z, zcols, k, seed), start=1))
         for _ in range(max_iter):
+            if not centers:
+                break
             model = KMeansModel(name, Scaler(tuple(zcols), (0.0,) * len(cols), (1.0,) * len(cols)), centers)
-            means = _per_cluster(assign(z, model), *[F.avg(c).alias(c) for c in zcols])
-            moved = {cid: tuple(float(r[c]) for c in zcols) for cid, r in means.items()}
-            settled = len(moved) == len(centers) and all(
-                abs(a - b) <= 1e-12 * (1.0 + abs(b))
-                for cid in moved for a, b in zip(moved[cid], centers[cid])
-            )
+            sums = totals(assign(z, model), ["centroid_id"], _n=F.count("*"), **{c: F.sum(c) for c in zcols})
+            moved = {cid: tuple(r[c] / r["_n"] for c in zcols) for (cid,), r in sums.items()}
+            settled = moved == centers
             centers = moved
             if settled:
                 break

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,6 +78,22 @@ def refreshed_features(stored: DataFrame, events: DataFrame, arrived: DataFrame)
     return kept.unionByName(recomputed)
 
 
+def with_day(df: DataFrame, ts: str) -> DataFrame:
+    """Add ``event_date``, the UTC day of ``ts``."""
+    return df.withColumn("event_date", F.to_date(ts))
+
+
+def days_of(events: DataFrame) -> list[date | None]:
+    """The different days of ``events``: one value per day of the log, whatever its size."""
+    return [r[0] for r in events.select(F.to_date("event_timestamp")).distinct().collect()]
+
+
+def on_days(df: DataFrame, days: Sequence[date | None]) -> DataFrame:
+    """Rows whose ``event_date`` is among ``days``; of a table stored by day, only their files are read."""
+    known = F.col("event_date").isin([d for d in days if d is not None])
+    return df.where(known | F.col("event_date").isNull() if None in days else known)
+
+
 def arrived_before(events: DataFrame, cutoff: str | datetime) -> DataFrame:
     return events.where(F.col("ingested_at") < ts_literal(utc(cutoff)))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripwire.operators import rules
 from tripwire.plans.inputs import events
@@ -14,8 +13,7 @@ from tripwire.sources import sinks
 def ban_list(spark: SparkSession, tables_dir: str, threshold: int = rules.BAN_THRESHOLD) -> DataFrame:
     """Write the ban table (replacing the previous one) and return it worst first."""
     path = job_dir(spark, "tables", "ban_list")
-    sinks.replace_table(rules.ban_list(events(spark, tables_dir), threshold), path)
-    stored = spark.read.parquet(path)
+    stored = sinks.replace_table(rules.ban_list(events(spark, tables_dir), threshold), path)
     return stored.orderBy(*rules.worst_first(stored))
 
 
@@ -46,8 +44,7 @@ def ban_list_json(spark: SparkSession, tables_dir: str, threshold: int = rules.B
     """Write the ban list as JSON lines to a folder and return the lines read back."""
     path = job_dir(spark, "json", "ban_list")
     lines = rules.as_json_lines(rules.ban_list(events(spark, tables_dir), threshold))
-    sinks.replace_text(lines, path)
-    return spark.read.text(path).select(F.col("value").alias("json"))
+    return sinks.replace_text(lines, path)
 
 
 def player_minute_rates_all_items(spark: SparkSession, tables_dir: str, threshold: int = rules.BAN_THRESHOLD) -> DataFrame:

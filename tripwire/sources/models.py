@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwire.sources.sinks import read_newest, replace_table
+
 # Upper bound on the rows of one stored model; a larger model table is an
 # error, not something to pull to the driver.
 MAX_MODEL_ROWS = 100_000
@@ -139,9 +141,8 @@ def load_autoencoder(weights: DataFrame, model_name: str) -> Autoencoder:
 # ---------------------------------------------------------------- storage
 #
 # A stored model is one Parquet table: centre rows, scaler rows, layer rows
-# and a threshold row side by side, told apart by ``kind``. Saving is a
-# single overwrite, so a model and its scaler are replaced together and a
-# reader never sees one without the other.
+# and a threshold row side by side, told apart by ``kind``. A model and its
+# scaler are replaced together, so a reader never sees one without the other.
 
 STORED_MODEL_SCHEMA = (
     "model_name string, kind string, centroid_id bigint, feature_index int, feature string, "
@@ -151,7 +152,7 @@ STORED_MODEL_SCHEMA = (
 
 
 def _write_model(spark, rows, path):
-    spark.createDataFrame(rows, STORED_MODEL_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    replace_table(spark.createDataFrame(rows, STORED_MODEL_SCHEMA).coalesce(1), path)
 
 
 def _scaler_rows(name, scaler):
@@ -171,7 +172,7 @@ def save_kmeans(spark, model: KMeansModel, path: str) -> None:
 
 
 def read_kmeans(spark, path: str) -> KMeansModel:
-    stored = spark.read.parquet(path)
+    stored = read_newest(spark, path)
     name_row = stored.select("model_name").first()
     name = name_row[0] if name_row else ""
     cents = stored.where("kind = 'centroid'").select(
@@ -197,14 +198,13 @@ def save_model_tables(centroids: DataFrame, scalers: DataFrame, model_name: str,
     for c, t in (("layer", "int"), ("unit", "int"), ("activation", "string"), ("bias", "double"),
                  ("weights", "array<double>")):
         both = both.withColumn(c, F.lit(None).cast(t))
-    # Materialise first: the input may be read from the very path being replaced.
     rows = _bounded_rows(both, f"model {model_name}")
     _write_model(spark, rows, path)
 
 
 def read_model_tables(spark, path: str) -> tuple[DataFrame, DataFrame]:
     """The stored centroid rows and scaler rows, in the input tables' shape."""
-    stored = spark.read.parquet(path)
+    stored = read_newest(spark, path)
     cents = stored.where("kind = 'centroid'").select(
         "model_name", "centroid_id", "feature", F.col("value").alias("feature_value"))
     scal = stored.where("kind = 'scaler'").select("model_name", "feature_index", "feature", "mean", "std")
@@ -223,7 +223,7 @@ def save_autoencoder(spark, net: Autoencoder, scaler: Scaler, threshold: float |
 
 
 def read_autoencoder(spark, path: str) -> tuple[Autoencoder, Scaler, float | None]:
-    stored = spark.read.parquet(path)
+    stored = read_newest(spark, path)
     name = stored.select("model_name").first()[0]
     net = load_autoencoder(stored.where("kind = 'layer'"), name)
     scaler = load_scaler(stored.where("kind = 'scaler'"), name)
