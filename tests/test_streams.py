@@ -98,3 +98,84 @@ def test_earliest_copy_wins_across_batches(spark, tmp_path):
         spark.createDataFrame([row], EVENT_MESSAGES_SCHEMA).coalesce(1).write.mode("append").parquet(path)
         got = streams.ingest_event_stream(spark, str(tmp_path), run="copies").collect()
     assert [r.message_id for r in got] == ["8"]
+
+
+def _land(frame, folder, parts):
+    """Add the rows to the event table as files of their own, one per condition, in order."""
+    for part in parts:
+        frame.where(part).coalesce(1).write.mode("append").parquet(str(folder / "game_events.parquet"))
+
+
+def _with_models(tables, folder):
+    import shutil
+
+    folder.mkdir()
+    shutil.copyfile(f"{tables}/autoencoder_weights.parquet", folder / "autoencoder_weights.parquet")
+    return folder
+
+
+def test_closed_minutes_are_written_once_across_restarts(spark, tables, tmp_path):
+    """Events arrive in order in three files, with a stop after each; only the last run closes what is still open."""
+    folder = _with_models(tables, tmp_path / "tables")
+    log = events(spark, tables).where("event_timestamp is not null and player_id is not null")
+    days = ["event_timestamp < '2026-03-06'", "event_timestamp >= '2026-03-06' and event_timestamp < '2026-03-11'", "event_timestamp >= '2026-03-11'"]
+    for i, day in enumerate(days):
+        _land(log, folder, [day])
+        last = i == len(days) - 1
+        if last:
+            # The last file is taken in first, and the minutes it leaves open are closed by a run without new events.
+            streams.stream_verdicts(spark, str(folder), run="parts", close=False)
+        stats = streams.stream_stats_per_minute(spark, str(folder), run="parts", close=last)
+        verdicts = streams.stream_verdicts(spark, str(folder), run="parts", close=last)
+        if not last:
+            assert 0 < stats.count() < feat.stats_per_minute(log.where(" or ".join(f"({d})" for d in days[:i + 1]))).count()
+    batch = feat.stats_per_minute(log)
+    got = stats.drop("window_end").withColumnRenamed("window_start", "minute_window").select(*batch.columns)
+    assert canonical(got.toPandas()).equals(canonical(batch.toPandas()))
+    keys = ["player_id", "window_start"]
+    assert verdicts.count() == verdicts.select(*keys).distinct().count() == feat.player_minute_vectors(log).count()
+
+
+def test_watched_players_do_not_depend_on_arrival(spark, tables, tmp_path, monkeypatch):
+    """Late and repeated rows count, whatever the order of files, stops and merges."""
+    from tripwire.plans import autoencoder
+    from tripwire.streaming import sinks
+
+    log = events(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    folder = _with_models(tables, tmp_path / "tables")
+    monkeypatch.setattr(sinks.merging_writer, "__defaults__", (2, *sinks.merging_writer.__defaults__[1:]))
+    parts = [f"pmod(hash(event_id, ingested_at), 5) = {i}" for i in (3, 1, 4, 0, 2)]
+    for some in (parts[:3], parts[3:4], [], parts[4:]):
+        _land(log, folder, some)
+        got = streams.continuous_player_verdicts(spark, str(folder), run="players")
+    _land(log, tmp_path / "whole", ["true"])
+    log.sparkSession.read.parquet(f"{tables}/autoencoder_weights.parquet").write.parquet(str(tmp_path / "whole" / "autoencoder_weights.parquet"))
+    expected = autoencoder.player_verdicts(spark, str(tmp_path / "whole")).join(
+        log.groupBy("player_id").agg(F.max("event_timestamp").alias("last_seen")), "player_id")
+    assert canonical(got.toPandas()).equals(canonical(expected.select(got.columns).toPandas()))
+    assert got.count() > 50
+
+
+def test_watching_goes_on_while_files_arrive(spark, tables, tmp_path):
+    folder = _with_models(tables, tmp_path / "tables")
+    log = events(spark, tables)
+    _land(log, folder, ["event_id % 2 = 0"])
+    query = streams.watch_players(spark, str(folder), "running")
+    try:
+        query.processAllAvailable()
+        before = streams.read_watched_players(spark, "running").agg(F.sum("apm")).first()[0]
+        _land(log, folder, ["event_id % 2 = 1"])
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert streams.read_watched_players(spark, "running").agg(F.sum("apm")).first()[0] > before
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_stream_ban_list_equals_batch(spark, folder_name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
+    got = streams.stream_ban_list(spark, folder).withColumnRenamed("window_start", "minute_window")
+    batch = rules.ban_list(events(spark, folder).where("event_timestamp is not null"))
+    assert canonical(got.select(batch.columns).toPandas()).equals(canonical(batch.toPandas()))
+    assert folder_name == "odd" or got.count() > 0

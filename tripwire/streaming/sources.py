@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripwire.functions.time import ts_literal
 from tripwire.sources.tables import EVENT_MESSAGES_SCHEMA, GAME_EVENTS_SCHEMA
 
 
@@ -27,3 +31,18 @@ def event_stream(spark: SparkSession, folder: str, name: str = "game_events", fi
 
 def message_stream(spark: SparkSession, folder: str, name: str = "event_messages", files_per_trigger: int = 1) -> DataFrame:
     return table_stream(spark, folder, name, EVENT_MESSAGES_SCHEMA, files_per_trigger)
+
+
+def with_closing_times(stream: DataFrame, folder: str) -> DataFrame:
+    """``stream`` with the rows that :func:`add_closing_time` puts into ``folder``, marked by ``closing``.
+
+    They move the watermark on and must be left out after it.
+    """
+    times = stream.sparkSession.readStream.schema("event_timestamp timestamp").parquet(f"{folder}/closin[g]")
+    return stream.withColumn("closing", F.lit(False)).unionByName(times.withColumn("closing", F.lit(True)), allowMissingColumns=True)
+
+
+def add_closing_time(spark: SparkSession, folder: str, time: datetime) -> None:
+    """Let the watermark of a stream with closing times pass ``time``, less its delay."""
+    row = spark.range(1).select(ts_literal(time).alias("event_timestamp"))
+    row.coalesce(1).write.mode("append").parquet(f"{folder}/closing")
