@@ -17,6 +17,7 @@ from tripwire.functions.time import minute_of, within_span
 from tripwire.operators.clustering import assign
 from tripwire.operators.features import minute_rollup
 from tripwire.operators.quantiles import exact_quantiles
+from tripwire.session import lineage_cut
 from tripwire.sources.models import KMeansModel
 
 SKETCH_ACCURACY = 10_000
@@ -63,8 +64,11 @@ def value_counts(df: DataFrame, cols: Sequence[str] = ("player_id", "item_id", "
 
 
 def describe(df: DataFrame, col: str = "quantity") -> DataFrame:
-    """Count, mean, sample std, min, exact interpolated quartiles and max."""
-    spark = df.sparkSession
+    """Count, mean, sample std, min, exact interpolated quartiles and max.
+
+    The values are stored first, as the quartiles take several passes.
+    """
+    df = lineage_cut(df.select(col))
     base = df.agg(
         F.count(col).alias("count"),
         F.avg(col).alias("mean"),
@@ -122,7 +126,11 @@ MEASURES = ("total_quantity", "unique_players")
 
 
 def cluster_characteristics(predictions: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Mean, exact median, min and max of each measure per non-empty cluster."""
+    """Mean, exact median, min and max of each measure per non-empty cluster.
+
+    The predictions are stored first, as the medians take several passes.
+    """
+    predictions = lineage_cut(predictions.select("centroid_id", *measures))
     basic = predictions.groupBy("centroid_id").agg(*[
         agg
         for m in measures
