@@ -129,11 +129,12 @@ class WordEncoder:
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The ids of each word: of its letters and of the marks after them, or of the whole."""
-        if self.ignores_case:
-            words = [w.lower() if w.isascii() else w for w in words]
         cores = [w.rstrip(self.MARKS) for w in words] if self.splits_marks else words
         cores = [core if core.isalpha() else w for core, w in zip(cores, words, strict=True)]
         marks = [w[len(core):] for core, w in zip(cores, words, strict=True)]
+        if self.ignores_case:
+            # Of letters alone: special tokens, which hold other characters, are told apart by case.
+            cores = [core.lower() if core.isascii() and core.isalpha() else core for core in cores]
         known, distinct = {"": []}, {*cores, *marks} - {""}
         joined = [w for w in distinct if w.isalpha()] if self.closes.any() else []
         groups = [joined[i:i + WORDS_PER_CALL] for i in range(0, len(joined), WORDS_PER_CALL)]
