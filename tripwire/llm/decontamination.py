@@ -24,10 +24,10 @@ BROADCAST_ROWS = 2_000_000
 
 
 def shingles(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per window of five words (letters and digits, lower-cased) with its hash."""
+    """One row per window of five words (letters and digits, lower-cased) with its hash; a shorter text is one window."""
     words = texts.select(*keys, F.split(F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " ")), " ").alias("w"))
-    at = words.where(F.size("w") >= SHINGLE).select(
-        *keys, "w", F.explode(F.sequence(F.lit(0), F.size("w") - SHINGLE)).alias("i"))
+    at = words.where(F.get("w", F.lit(0)) != "").select(
+        *keys, "w", F.explode(F.sequence(F.lit(0), F.greatest(F.size("w") - SHINGLE, F.lit(0)))).alias("i"))
     return at.select(*keys, F.xxhash64(*(F.get("w", F.col("i") + k) for k in range(SHINGLE))).alias("shingle"))
 
 
@@ -50,8 +50,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, mi
 
     Returns ``doc_id``, ``item_id``, ``n_shared``, ``n_shingles`` and ``containment``, which is
     ``threshold`` or more. Repeated rows of a document or an item give one pair;
-    texts that share an id count as one text. Null texts and those under five words have no
-    shingles and match nothing. Rows without an id are ignored, as are other columns.
+    texts that share an id count as one text. An item under five words is found only in texts of the
+    same words. Null texts and those without words match nothing. Rows without an id are ignored, as are other columns.
     """
     items = shingles(benchmark.where("item_id is not null"), ["item_id"]).distinct()
     items = stored(items.withColumn("size", F.count("*").over(Window.partitionBy("item_id"))), "benchmark-shingles")
