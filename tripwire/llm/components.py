@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwire.llm.storage import stored
+from tripwire.operators.groups import with_group
 
 
 def with_least(edges: DataFrame) -> DataFrame:
     """Each edge (``u``, ``v``) with ``least``, the smallest ``v`` of its ``u``."""
-    return edges.join(edges.groupBy("u").agg(F.min("v").alias("least")), "u")
+    return with_group(edges, edges.groupBy("u").agg(F.min("v").alias("least"), F.count("*").alias("n")), "u").drop("n")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,8 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Edges are rewired until each component is a star around its root, in
     rounds whose number grows with the logarithm of the graph. A node's least
-    neighbour is found by aggregation and joined back, so a node with very many
-    neighbours is never gathered in one task.
+    neighbour is found by aggregation, and joined back without gathering the edges of a
+    node with very many neighbours in one task.
     """
     stars, before = stored(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "edges"), None
     while True:
