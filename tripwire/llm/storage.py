@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwire.session import job_dir
 
+DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh path below the shared folder, deleted when the session's JVM ends."""
@@ -24,11 +25,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps read files that every executor can reach, so a lost executor
     costs a re-read instead of the work that produced the rows.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    # Spark deletes the shuffle files of finished work when the driver collects garbage: the
-    # first collection lets go of the write's plan, the second of the shuffles it held.
-    for _ in range(2):
-        df.sparkSession._jvm.System.gc()
-        time.sleep(0.5)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_folder(df.sparkSession, name)
+    before = spark.conf.get(DELETE_SHUFFLES)
+    # Nothing reads the write's shuffle files once the table is there.
+    spark.conf.set(DELETE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DELETE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
