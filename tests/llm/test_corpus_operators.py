@@ -220,7 +220,8 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, tmp_path):
 
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         path, tokenizer = str(tmp_path / name), os.path.join(os.environ["TOKENIZER_DIR"], name)
-        odd = [(100, "Don't <|endoftext|> STOP... İx ét́, 12a"), (101, "a'b,c;; ,x")]
+        odd = [(100, "Don't <|endoftext|> STOP... İx ét́, 12a"), (101, "a'b,c;; ,x"),
+               (102, "<|ENDOFTEXT|> <|EndOfText|> <|endoftext|>. A1B The END. Ab-Cd")]
         both = docs.select("doc_id", "text").union(spark.createDataFrame(odd, "doc_id long, text string"))
         token_files.write_token_files(both, path, tokenizer, end_id=1)
         plain, at = Tokenizer.from_file(tokenizer), 0
@@ -241,11 +242,11 @@ def test_leaks_match_brute_force(spark):
     inside = [*prose(50), *items[3], *prose(3000)]
     partly = [*items[4][:80], *prose(10)]
     half = items[4][:50]
-    docs = [inside, partly, half, items[0], items[5], prose(20)]
-    frame = spark.createDataFrame([(i, " ".join(d).upper()) for i, d in enumerate(docs)] + [(7, None), (None, "x")], "doc_id long, text string")
+    docs = [inside, partly, half, items[0], items[5], prose(20), [*items[5], "x"]]
+    frame = spark.createDataFrame([(i, " ".join(d).upper()) for i, d in enumerate(docs)] + [(8, "-"), (7, None), (None, "x")], "doc_id long, text string")
     bench = spark.createDataFrame([(i, ", ".join(t)) for i, t in enumerate(items)] + [(9, None)], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(frame, bench).collect()}
-    assert got == {(0, 3), (1, 4), (3, 0)}
+    assert got == {(0, 3), (1, 4), (3, 0), (4, 5)}
 
 
 def test_weak_secrets_need_a_partner(spark):
@@ -344,6 +345,19 @@ def test_empty_tables(spark, docs, tmp_path):
     assert jobs.token_digests(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_stages_keep_columns_with_clashing_names(spark, tables):
+    import corpus_pipeline
+
+    rows = [(i, f"{i} a b c d e" if i != 2 else None, "s", i, i, i, i) for i in [*range(6), 3]]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, block long, slot long, place long, _key long")
+    for stage in (corpus_pipeline.keep_one_of_each_class, corpus_pipeline.interleave_sources):
+        out = stage(spark, frame, tables)
+        assert out.columns == frame.columns
+        assert all(len({r.doc_id, r.block, r.slot, r.place, r["_key"]}) == 1 for r in out.collect())
+        assert out.select("doc_id").distinct().count() == 6
+        assert stage(spark, frame.where("false"), tables).count() == 0
+
+
 def test_pipeline_runs_every_stage(spark, tables):
     import corpus_pipeline
 
