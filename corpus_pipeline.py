@@ -8,7 +8,7 @@ below the shared folder before the next stage reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.llm.decontamination import find_leaks
@@ -27,6 +27,11 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected, same, "left_anti")
 
 
+def rows_of(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` beside whole rows as ``row``, whose own columns can't clash with those that a step adds."""
+    return docs.select(F.struct("*").alias("row"), *columns)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     judged = judge_quality(docs, table(spark, tables_dir, "labels"))
@@ -37,7 +42,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str
     """Keep the document with the smallest id of each near-duplicate class, and repeated rows once."""
     classes = stored(near_duplicate_classes(docs), "document-classes")
     kept = without(docs, classes.where("doc_id != class_id"))
-    return kept.withColumn("_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_key"]).drop("_key")
+    return rows_of(kept, "doc_id", F.xxhash64("text").alias("key")).dropDuplicates(["doc_id", "key"]).select("row.*")
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,7 +53,7 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Store the documents in mixed order."""
-    return in_mixed_order(mix_sources(docs)).select(docs.columns)
+    return in_mixed_order(mix_sources(rows_of(docs, "doc_id", "text", "source"))).select("row.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
