@@ -1,100 +1,90 @@
 """Removal of line runs that already occur earlier in the corpus.
 
-A run is a sequence of whole lines. It counts as repeated if it has enough lines
-or enough words, or is a whole document, and stands in an earlier document or
-further up in its own. All lines of such runs go, so maximal runs go whole.
-
-Runs are not compared at every length. A run that is long enough is the union of the
-shortest long-enough runs inside it: those that no line can be cut from at the end, and those
-that none can be cut from at the start. Each line starts at most one of the first kind and
-ends at most one of the second. Whether a run is of a kind depends on its lines alone, so
-equal runs are cut in the same way everywhere and equal keys find all of them.
+A document is a sequence of line ids, and every line starts a suffix. Prefix doubling ranks the
+suffixes of the whole corpus by their first line, then by the first two lines and so on, each rank
+made from two ranks of the length before. Suffixes of equal rank form an interval that shares
+this prefix. Only suffixes in an interval with others go on to the next length.
+
+A run counts as repeated if it has enough lines or enough words, or is a whole document. Any
+longer run that two places share is made up of overlapping prefixes of the least length, which
+all have a copy, so doubling ends there and maximal runs still go whole.
+
+Ranks are hashes rather than positions in sorted order. Only their equality matters here, and
+that saves sorting the corpus for every length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwire.llm.shared_passages import SPANS_SCHEMA, column, key_extremes, settle, spans
-from tripwire.llm.words import PIECE_BYTES, find_words, mixed, pieces, span_keys
+from tripwire.llm.storage import stored
+from tripwire.llm.words import find_words, pieces, span_keys
+from tripwire.operators.groups import with_group
 
-#: Sets the keys of whole short documents apart from those of runs inside documents.
-WHOLE = np.uint64(0x5851F42D4C957F2D)
+TEXT = ["doc_id", "text_key"]
 
 
-@dataclass
-class Runs:
-    """The shortest long-enough runs of a column of texts, in order of their text.
+def rank_lines(docs: DataFrame) -> DataFrame:
+    """One row per text: the ids of its lines with a word, and the number of words up to the end of each."""
 
-    Text ``d`` has ``lines[offsets[d]:offsets[d + 1]]``. ``full`` tells which of all lines have a word;
-    ``bounds[d]:bounds[d + 1]`` are those of text ``d``.
-    A run covers ``starts`` up to ``ends`` of them, and is number ``at`` of its text.
-    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            split = pc.split_pattern(batch.column("text"), "\n")
+            words = find_words(split.flatten())
+            full = words.counts > 0
+            doc = np.repeat(np.arange(batch.num_rows), split.value_lengths().to_numpy(zero_copy_only=False))[full]
+            bounds = np.searchsorted(doc, np.arange(batch.num_rows + 1))
+            ids = span_keys(words.keys(), words.bounds[:-1], words.bounds[1:])[full]
+            total = np.r_[0, np.cumsum(words.counts[full])]
+            upto = total[1:] - total[bounds[doc]]
+            lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(v)) for v in (ids.view(np.int64), upto)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in TEXT), *lists], names=[*TEXT, "lines", "upto"])
 
-    lines: pa.Array
-    offsets: np.ndarray
-    full: np.ndarray
-    bounds: np.ndarray
-    docs: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    at: np.ndarray
-    keys: np.ndarray
-
-    @classmethod
-    def find(cls, texts: pa.Array, least_lines: int, least_words: int) -> Runs:
-        split = pc.split_pattern(texts.fill_null(""), "\n")
-        lines = split.flatten()
-        words = find_words(lines)
-        full = words.counts > 0
-        sizes = split.value_lengths().to_numpy(zero_copy_only=False)
-        doc = np.repeat(np.arange(len(texts)), sizes)[full]
-        bounds = np.searchsorted(doc, np.arange(len(texts) + 1))
-        total, n = np.r_[0, np.cumsum(words.counts[full])], len(doc)
-        line = np.arange(n)
-        # The first end at which a run from each line is long enough, and the last start for each end.
-        end = np.minimum(line + least_lines, np.searchsorted(total, total[:-1] + least_words))
-        start = np.maximum(line + 1 - least_lines, np.searchsorted(total, total[1:] - least_words, "right") - 1)
-        from_start = np.flatnonzero(end <= bounds[doc + 1])
-        to_end = np.flatnonzero(start >= bounds[doc])
-        to_end = to_end[end[start[to_end]] != to_end + 1]
-        first = bounds[:-1][np.diff(bounds) > 0]
-        short = first[end[first] > bounds[doc[first] + 1]]
-        starts = np.r_[from_start, start[to_end], short]
-        ends = np.r_[end[from_start], to_end + 1, bounds[doc[short] + 1]]
-        ids = span_keys(words.keys(), words.bounds[:-1], words.bounds[1:])[full]
-        keys = span_keys(ids, starts, ends)
-        keys[len(keys) - len(short):] ^= WHOLE
-        order = np.argsort(doc[starts], kind="stable")
-        docs = doc[starts][order]
-        at = np.arange(len(docs)) - np.searchsorted(docs, docs)
-        return cls(lines, np.r_[0, np.cumsum(sizes)], full, bounds, docs, starts[order], ends[order], at, keys[order])
-
-
-def later_runs(docs: DataFrame, least_lines: int, least_words: int) -> DataFrame:
-    """The numbers (``at``) of each text's runs that stand in an earlier document or further up."""
+    return docs.mapInArrow(scan, "doc_id long, text_key long, lines array<long>, upto array<long>")
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, limit=PIECE_BYTES):
-            runs = Runs.find(batch.column("text"), least_lines, least_words)
-            ids, text_keys = column(batch, "doc_id")[runs.docs], column(batch, "text_key")[runs.docs]
-            # A text is never cut, so what it repeats of itself is known here.
-            first = key_extremes(mixed(runs.keys + mixed(runs.docs.astype(np.uint64) + WHOLE)), ids)[2]
-            yield spans(runs.keys[first], ids[first], text_keys[first], runs.at[first], True)
-            again = ~first
-            own = mixed(text_keys[again].view(np.uint64) + ids[again].view(np.uint64)).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(own), pa.array(np.ones(len(own), dtype=bool)), pa.array(ids[again]), pa.array(text_keys[again]),
-                 pa.array(runs.at[again].astype(np.int32))], names=["key", "settled", "doc_id", "text_key", "at"])
 
-    return settle(docs.mapInArrow(scan, SPANS_SCHEMA), later_only=True)
+def in_intervals(suffixes: DataFrame) -> DataFrame:
+    """Suffixes that share their ``rank`` with others; ``later`` tells if one of those stands earlier.
+
+    That is in a document with a smaller id, or further up in the same text.
+    """
+    intervals = suffixes.groupBy("rank").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    own = F.rank().over(Window.partitionBy(*TEXT, "rank").orderBy("at"))
+    shared = with_group(suffixes, stored(intervals, "rank-intervals"), "rank").where("n > 1")
+    return shared.withColumn("later", (F.col("doc_id") > F.col("first")) | (own > 1)).drop("first", "n")
+
+
+def doubled(suffixes: DataFrame, step: int) -> DataFrame:
+    """Suffixes ranked by ``step`` more lines than before; those too short for that end here."""
+    there = Window.partitionBy(*TEXT).orderBy("at").rangeBetween(step, step)
+    longer = suffixes.withColumns({"next": F.first("rank").over(there), "end": F.first("end").over(there)})
+    return longer.where("next is not null").select(*TEXT, "at", F.xxhash64("rank", "next").alias("rank"), "before", "end")
+
+
+def repeated_runs(lines: DataFrame, least_lines: int, least_words: int) -> DataFrame:
+    """Runs (``at``, ``length``) of each text of :func:`rank_lines` that stand earlier too."""
+    whole = lines.where((F.size("lines") < least_lines) & (F.element_at("upto", -1) < least_words)).select(
+        *TEXT, F.lit(0).alias("at"), F.xxhash64("lines").alias("rank"), F.size("lines").alias("length"))
+    runs = in_intervals(whole).where("later").select(*TEXT, "at", "length")
+    line = F.posexplode(F.arrays_zip("lines", "upto")).alias("at", "line")
+    suffixes = stored(lines.select(*TEXT, "upto", line).select(
+        *TEXT, "at", F.col("line.lines").alias("rank"),
+        F.when(F.col("at") > 0, F.get("upto", F.col("at") - 1)).otherwise(0).alias("before"), F.col("line.upto").alias("end")), "suffixes")
+    length = 1
+    while True:
+        suffixes = stored(in_intervals(suffixes), "shared-suffixes")
+        enough = F.lit(length >= least_lines) | (F.col("end") - F.col("before") >= least_words)
+        runs = runs.unionByName(suffixes.where(F.col("later") & enough).select(*TEXT, "at", F.lit(length).alias("length")))
+        if length >= least_lines:
+            return runs
+        step = min(length, least_lines - length)
+        suffixes, length = stored(doubled(suffixes, step), "suffixes"), length + step
 
 
 def remove_repeated_lines(docs: DataFrame, least_lines: int = 3, least_words: int = 5) -> DataFrame:
@@ -106,31 +96,36 @@ def remove_repeated_lines(docs: DataFrame, least_lines: int = 3, least_words: in
     are; lines without a word do not count and stay. Returns ``doc_id``, ``n_lines`` (those with
     a word), ``n_removed``, ``longest_run`` (of removed lines) and ``kept_text``.
 
-    Null and empty texts have no lines and come back as empty texts. Rows that repeat an id are
-    no earlier document for each other; rows without an id are returned whole.
+    Null and empty texts have no lines and come back as empty texts; long texts are compared whole.
+    Rows that repeat an id are no earlier document for each other; rows without an id are returned whole.
     Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    removed = later_runs(docs.where("doc_id is not null and text is not null"), least_lines, least_words)
+    lines = stored(rank_lines(docs.where("doc_id is not null and text is not null")), "lines")
+    runs = repeated_runs(lines, least_lines, least_words)
+    removed = runs.groupBy(*TEXT).agg(F.collect_set(F.struct("at", "length")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, limit=PIECE_BYTES):
-            runs, found = Runs.find(batch.column("text"), least_lines, least_words), batch.column("at")
-            doc = np.repeat(np.arange(batch.num_rows), found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            run = np.searchsorted(runs.docs, doc) + found.flatten().to_numpy()
-            n = int(runs.bounds[-1])
-            edges = np.bincount(runs.starts[run], minlength=n + 1) - np.bincount(runs.ends[run], minlength=n + 1)
-            gone = np.cumsum(edges[:n]) > 0
-            keep = np.ones(len(runs.full), dtype=bool)
-            keep[runs.full] = ~gone
-            kept = np.r_[0, np.cumsum(keep)][runs.offsets]
-            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(kept, pa.int32()), runs.lines.filter(pa.array(keep))), "\n")
-            longest = [int(np.diff(np.flatnonzero(np.r_[True, ~gone[a:b], True])).max()) - 1
-                       for a, b in zip(runs.bounds[:-1], runs.bounds[1:], strict=True)]
-            removed_lines = np.diff(np.r_[0, np.cumsum(gone)][runs.bounds])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(runs.bounds), pa.int64()), pa.array(removed_lines, pa.int64()),
-                 pa.array(longest, pa.int64()), texts], names=["doc_id", "n_lines", "n_removed", "longest_run", "kept_text"])
-
-    return (docs.join(removed, ["doc_id", "text_key"], "left").select("doc_id", "text", "at")
+        for batch in batches:
+            rows = []
+            for text, found in zip(batch.column("text").to_pylist(), batch.column("runs"), strict=True):
+                lines = (text or "").split("\n")
+                full = np.fromiter((bool(line.encode().split()) for line in lines), dtype=bool, count=len(lines))
+                n = int(full.sum())
+                edges = np.zeros(n + 1, dtype=np.int64)
+                if found.is_valid:
+                    at, length = (found.values.field(i).to_numpy() for i in (0, 1))
+                    np.add.at(edges, at, 1)
+                    np.add.at(edges, at + length, -1)
+                gone = np.cumsum(edges[:n]) > 0
+                keep = np.ones(len(lines), dtype=bool)
+                keep[full] = ~gone
+                longest = np.diff(np.flatnonzero(np.r_[True, ~gone, True])).max() - 1
+                rows.append((n, int(gone.sum()), int(longest), "\n".join(line for line, k in zip(lines, keep, strict=True) if k)))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
+                                             names=["doc_id", "n_lines", "n_removed", "longest_run", "kept_text"])
+
+    return (docs.join(removed, TEXT, "left").select("doc_id", "text", "runs")
             .mapInArrow(cut, "doc_id long, n_lines long, n_removed long, longest_run long, kept_text string"))
