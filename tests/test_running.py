@@ -3,8 +3,10 @@
 import random
 import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
+from tripwire.operators import groups
 from tripwire.operators.groups import group_medians, with_group
 from tripwire.operators.running import largest_before, running_sum
 
@@ -22,7 +24,9 @@ def test_running_totals_match_a_loop(spark):
     assert running_sum(frame.where("false"), [F.col("at")], F.col("v"), "total").count() == 0
 
 
-def test_medians_and_group_joins_match_a_loop(spark):
+@pytest.mark.parametrize("small", [0, 50, 1000])
+def test_medians_and_group_joins_match_a_loop(spark, monkeypatch, small):
+    monkeypatch.setattr(groups, "SMALL_ROWS", small)
     rng = random.Random(2)
     rows = [(rng.choice([None, 1, 1, 1, 1, 2, 3]), rng.choice([None, *range(9), 0.5])) for _ in range(400)]
     frame = spark.createDataFrame([(k, None if v is None else float(v)) for k, v in [*rows, (4, None)]], "k long, v double").repartition(5)
@@ -32,7 +36,7 @@ def test_medians_and_group_joins_match_a_loop(spark):
         if k is not None and v is not None:
             values.setdefault(k, []).append(v)
     assert got == {k: statistics.median(v) for k, v in values.items()}
-    groups = frame.where("k < 4").groupBy("k").agg(F.count("*").alias("n"), F.max("v").alias("top"))
-    joined = with_group(frame, groups, "k").collect()
+    tops = frame.where("k < 4").groupBy("k").agg(F.count("*").alias("n"), F.max("v").alias("top"))
+    joined = with_group(frame, tops, "k").collect()
     assert len(joined) == 401
     assert all(r.top == max(values[r.k]) if r.k in values else r.top is None for r in joined)

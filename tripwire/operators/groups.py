@@ -9,6 +9,8 @@ from tripwire.operators.running import running_sum
 
 #: A group is large if it has more than one in this many of all rows, so there are never more large groups than this.
 LARGE = 10_000
+#: Groups of up to this many rows are never large: any task can hold them.
+SMALL_ROWS = 1_000
 
 
 def with_group(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
@@ -18,11 +20,11 @@ def with_group(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     where they are, with the few large groups sent to every task. Both inputs are read
     twice and should be stored. Rows with a null key match no group.
     """
-    total = groups.agg(F.sum("n")).first()[0]
-    if not total:
+    total, largest = groups.agg(F.sum("n"), F.max("n")).first()
+    most = max(SMALL_ROWS, (total or 0) / LARGE)
+    if not total or largest <= most:
         return rows.join(groups, key, "left")
-    large = F.broadcast(groups.where(F.col("n") > total / LARGE))
-    small = groups.where(F.col("n") <= total / LARGE)
+    large, small = F.broadcast(groups.where(F.col("n") > most)), groups.where(F.col("n") <= most)
     return rows.join(large, key).unionByName(rows.join(large.select(key), key, "left_anti").join(small, key, "left"))
 
 
