@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripwire.llm import context_tree, credentials, decontamination, host_trust, jobs, near_duplicates
 from tripwire.llm import quality_forest, repeated_lines, shared_passages, source_mixing, token_files
 from tripwire.llm.components import connected_components
+from tripwire.llm.words import find_words
 
 SCHEMA = "doc_id long, text string, source string, row string, text_key string, block string, kept boolean"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -149,15 +150,10 @@ def test_word_frequency_scores_match_brute_force(spark, texts):
 
 def coded_decisions(text):
     """Every decision of a text as its context (nearest byte first), the decided bits and the outcome."""
-    data = (text or "").encode().lower()
-    spans = [(m.start(), m.group()) for m in re.finditer(rb"[^\x20\x09-\x0D]+", data)] + [(len(data), b"\n")]
-    for start, word in spans:
-        mark = next((b for b in reversed(data[:start]) if b >= 0x80), 0)
-        before = [0, 0, 0, 0, mark, 0x20]
-        for byte in [*word, 0x20]:
-            bits = f"{byte:08b}"
-            yield from ((tuple(before[:-6:-1]), bits[:i], int(bits[i])) for i in range(8))
-            before.append(byte)
+    data = b"\n" * 5 + b"".join(w + b" " for w in re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())) + b"\n"
+    for at in range(5, len(data)):
+        bits = f"{data[at]:08b}"
+        yield from ((tuple(data[at - 5:at][::-1]), bits[:i], int(bits[i])) for i in range(8))
 
 
 def test_scores_match_a_tree_grown_decision_by_decision(spark, texts):
@@ -195,6 +191,26 @@ def test_model_beats_word_frequencies_on_held_out_texts(spark):
     assert held[0] > held[1]
 
 
+def test_order_of_words_counts(spark):
+    """Learned phrases score higher than their words in another order, whether texts are cut in stretches or not."""
+    rows = [(i, "the cat sat on the mat and the dog lay by the door", False) for i in range(20)]
+    rows += [(20, "the dog lay by the door", True), (21, "door dog by lay the the", True)]
+    got = {r.doc_id: r for r in context_tree.score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert got[20].base_score == pytest.approx(got[21].base_score)
+    assert got[20].score > got[21].score + 3
+
+
+def test_long_texts_are_coded_in_stretches(texts, monkeypatch):
+    found = find_words(pa.array(texts), lower=True)
+    (docs, pairs), = context_tree.coded_pairs(found)
+    monkeypatch.setattr(context_tree, "STRETCH_BYTES", 7)
+    parts = list(context_tree.coded_pairs(found))
+    assert len(parts) > 1000
+    assert np.array_equal(np.concatenate([d for d, _ in parts]), docs)
+    assert np.array_equal(np.concatenate([p for _, p in parts]), pairs)
+
+
 def test_offsets_survive_compression():
     rng = np.random.default_rng(0)
     for values in ([], [0], [5, 5, 5], np.cumsum(rng.integers(0, 3000, 5000)), [1, 10**9]):

@@ -2,16 +2,16 @@
 
 A text is a sequence of lower-cased words, each closed by a space, and one end
 mark. Every byte is coded as eight binary decisions. The decision's context is
-the ``DEPTH`` bytes before it: those of its word, a space, and before that the
-text's latest non-ASCII byte, which tells scripts and languages apart. Every
-context length keeps its own Krichevsky-Trofimov estimate. Context-tree weighting
-mixes the estimates of all lengths by how well each has coded the training words.
+the ``DEPTH`` bytes before it, whether they belong to its own word or to earlier
+ones, so that the order of words counts. Every context length keeps its own
+Krichevsky-Trofimov estimate. Context-tree weighting mixes the estimates of all
+lengths by how well each has coded the training texts.
 
 The tree holds every context of the corpus and grows with it, so it is never in
 one place. Contexts that end in the same two bytes form a subtree, which one task
 weighs. Only the levels above, at most 65,280 decisions, are sent to all tasks.
-Since a word's code length depends on the word and that one earlier byte alone,
-each distinct pair is coded once and its result travels back to the texts.
+Texts are held in blocks. Each distinct pair of a context and a byte is counted
+once a block before any shuffle, and its code length travels back to the blocks.
 """
 
 from __future__ import annotations
@@ -22,65 +22,49 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwire.llm.storage import stored
-from tripwire.llm.words import Words, find_words, gathered, mixed, pieces
+from tripwire.llm.words import IS_SPACE, Words, find_words, pieces
 
 DEPTH = 5
 #: Contexts that share this many latest bytes form a subtree.
 SHARED = 2
-#: Distinct words that are coded together.
-CHUNK_WORDS = 1 << 17
-#: The end mark; white space, so no word equals it.
+#: The end mark; white space, so no word equals it. Before a text's first byte stand only such marks.
 END = b"\n"
 BLOCK_BYTES = 16 << 20
-TEXTS = pa.list_(pa.struct([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_bytes", pa.int64())]))
+#: Bytes whose contexts are held in memory together.
+STRETCH_BYTES = 4 << 20
 SCORE_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, n_bytes long, "
                 "base_score double, score double")
 
 
-def coded_bytes(words: pa.Array, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of all words, each followed by a space, with their contexts and words.
+def coded_pairs(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The coded bytes of all texts, a stretch at a time: the text of each byte, and the byte below its context.
 
-    A context holds the ``DEPTH`` bytes before, the nearest in the lowest byte.
+    Of the context's ``DEPTH`` bytes the nearest is the lowest.
     """
-    words = words.cast(pa.large_binary())
-    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
-    lengths = np.diff(offsets) + 1
-    ends = np.cumsum(lengths)
-    data = np.full(ends[-1] if len(ends) else 0, 0x20, dtype=np.uint8)
-    inner = np.ones(len(data), dtype=bool)
-    inner[ends - 1] = False
-    if inner.any():
-        data[inner] = np.frombuffer(words.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-    owner = np.repeat(np.arange(len(words)), lengths)
-    at = np.arange(len(data)) - (ends - lengths)[owner]
-    context = np.zeros(len(data), dtype=np.uint64)
-    for back in range(1, DEPTH + 1):
-        before = np.where(at == back - 1, 0x20, np.where(at == back - 2, marks[owner], 0)).astype(np.uint64)
-        own = np.flatnonzero(at >= back)
-        before[own] = data[own - back]
-        context |= before << np.uint64(8 * (back - 1))
-    return data, context, owner
-
-
-@dataclass
-class Pairs:
-    """Distinct (context, byte) pairs of a list of words; ``of`` and ``word`` tell each coded byte's pair and word."""
-
-    context: np.ndarray
-    symbol: np.ndarray
-    of: np.ndarray
-    word: np.ndarray
-
-    @classmethod
-    def find(cls, batch: pa.RecordBatch) -> Pairs:
-        data, context, word = coded_bytes(batch.column("word"), batch.column("mark").to_numpy(zero_copy_only=False))
-        pairs, of = np.unique(context << np.uint64(8) | data, return_inverse=True)
-        return cls(pairs >> np.uint64(8), (pairs & np.uint64(0xFF)).astype(np.uint8), of, word)
+    n, closed = len(words.counts), np.cumsum(words.ends - words.starts + 1)
+    sizes = np.diff(np.r_[0, closed][words.bounds]) + DEPTH + 1
+    ends = np.cumsum(sizes)
+    before = ((ends - sizes)[:, None] + np.arange(DEPTH)).ravel()
+    data, inner = np.full(ends[-1] if n else 0, 0x20, dtype=np.uint8), np.ones(ends[-1] if n else 0, dtype=bool)
+    for marks in (before, ends - 1):
+        data[marks], inner[marks] = END[0], False
+    inner[closed - 1 + words.docs * (DEPTH + 1) + DEPTH] = False
+    data[inner] = words.data[~IS_SPACE[words.data]]
+    coded = np.ones(len(data), dtype=bool)
+    coded[before] = False
+    for at in range(DEPTH, len(data), STRETCH_BYTES):
+        to = min(at + STRETCH_BYTES, len(data))
+        pairs = data[at:to].astype(np.int64)
+        for back in range(1, DEPTH + 1):
+            pairs |= data[at - back:to - back].astype(np.int64) << 8 * back
+        own = np.flatnonzero(coded[at:to])
+        yield np.searchsorted(ends, own + at, "right"), pairs[own]
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -173,119 +157,73 @@ class TopLevels:
         return np.log10(chances).sum(0)
 
 
-def marked_words(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
-    """The distinct pairs of word and mark in a batch of words with uses, each use's pair, and
-    each pair's training count."""
-    uses = batch.column("uses")
-    word = np.repeat(np.arange(batch.num_rows), uses.value_lengths().to_numpy(zero_copy_only=False))
-    each = uses.flatten()
-    pairs, of = np.unique(word << 8 | each.field("mark").to_numpy(), return_inverse=True)
-    words = batch.column("word").take(pa.array(pairs >> 8))
-    return (pa.RecordBatch.from_arrays([words, pa.array(pairs & 0xFF)], names=["word", "mark"]), of,
-            np.bincount(of, each.field("n").to_numpy(), len(pairs)))
-
-
-def chunk_words(vocabulary: DataFrame) -> DataFrame:
-    """The vocabulary in chunks. One row of a chunk has its packed words and uses; the other rows
-    hold its distinct pairs of a context and a byte with training counts."""
-    schema = pa.schema([("chunk", pa.int64()), ("words", pa.binary()), ("tokens", pa.int64()), ("known", pa.int64()),
-                        ("context", pa.int64()), ("symbol", pa.int32()), ("n", pa.float64())])
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = TaskContext.get().partitionId() << 32
-        for batch in gathered(batches, CHUNK_WORDS):
-            packed, known = pa.BufferOutputStream(), batch.column("known").to_numpy()
-            with pa.ipc.new_stream(packed, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                out.write_batch(batch)
-            row = {"chunk": chunk, "words": packed.getvalue().to_pybytes(), "tokens": int(known.sum()), "known": int((known > 0).sum())}
-            yield pa.RecordBatch.from_pylist([row], schema=schema)
-            words, _, counts = marked_words(batch)
-            pairs = Pairs.find(words)
-            k = len(pairs.symbol)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(k, chunk)), *(pa.nulls(k, f.type) for f in list(schema)[1:4]), pa.array(pairs.context.view(np.int64)),
-                 pa.array(pairs.symbol, pa.int32()), pa.array(np.bincount(pairs.of, counts[pairs.word], k))], schema=schema)
-            chunk += 1
-
-    return vocabulary.mapInArrow(scan, "chunk long, words binary, tokens long, known long, context long, symbol int, n double")
-
-
 def score_pairs(pairs: DataFrame) -> DataFrame:
-    """The log10 probability of each distinct ``symbol`` after its ``context`` under the tree of all counts ``n``."""
-    pairs = pairs.groupBy("context", "symbol").agg(F.sum("n").alias("n"))
+    """The log10 probability of each distinct ``pair`` of a context and a byte under the tree of all counts ``n``."""
+    counts = pairs.groupBy("pair").agg(F.sum("n").cast("double").alias("n")).select(
+        F.shiftright("pair", 8).alias("context"), F.col("pair").bitwiseAND(0xFF).cast("int").alias("symbol"), "n")
     ending = F.col("context").bitwiseAND((1 << 8 * SHARED) - 1)
-    weighed = stored(pairs.groupBy(ending).applyInArrow(
+    weighed = stored(counts.groupBy(ending).applyInArrow(
         weigh_subtree, "context long, symbol int, chances array<float>, node int, zeros double, ones double, below double"), "subtrees")
     top = TopLevels.fit(weighed.where("node is not null").groupBy("node").agg(
         *(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toArrow())
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            context, symbol, chances = batch.columns
-            log10 = top.log10(context.to_numpy(), symbol.to_numpy(), chances.flatten().to_numpy().reshape(-1, 8).T)
-            yield pa.RecordBatch.from_arrays([context, symbol, pa.array(log10, pa.float32())], names=["context", "symbol", "log10"])
+            context, symbol = batch.column("context").to_numpy(), batch.column("symbol").to_numpy()
+            log10 = top.log10(context, symbol, batch.column("chances").flatten().to_numpy().reshape(-1, 8).T)
+            yield pa.RecordBatch.from_arrays([pa.array(context << 8 | symbol), pa.array(log10, pa.float32())], names=["pair", "log10"])
+
+    return weighed.where("node is null").select("context", "symbol", "chances").mapInArrow(finish, "pair long, log10 float")
 
-    return weighed.where("node is null").select("context", "symbol", "chances").mapInArrow(
-        finish, "context long, symbol int, log10 float")
 
+def token_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the fingerprint of every token: all words, then each text's end mark as 0."""
+    n = len(words.counts)
+    return np.r_[words.docs, np.arange(n)], np.r_[words.keys(), np.zeros(n, dtype=np.uint64)].view(np.int64)
 
-def score_words(key: tuple, chunk: pa.Table, pairs: pa.Table) -> pa.Table:
-    """The score of every use of a chunk's words, from those of its pairs."""
-    batch = pa.ipc.open_stream(chunk.column("words")[0].as_buffer()).read_next_batch()
-    words, of, _ = marked_words(batch)
-    own = Pairs.find(words)
-    order = np.argsort(pairs.column("context").to_numpy() << 8 | pairs.column("symbol").to_numpy())
-    log10 = np.bincount(own.word, pairs.column("log10").to_numpy()[order][own.of], words.num_rows)
-    uses = batch.column("uses")
-    known = np.repeat(batch.column("known").to_numpy(), uses.value_lengths().to_numpy(zero_copy_only=False))
-    each = uses.flatten()
-    return pa.table({"block": each.field("block"), "code": each.field("code"), "known": known, "log10": pa.array(log10[of], pa.float32())})
 
+def count_pairs(words: Words, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a context and a byte with their number in ``trained`` texts."""
+    found, counts = [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
+    for docs, pairs in coded_pairs(words):
+        encoded = pa.array(pairs).dictionary_encode()
+        found.append(encoded.dictionary.to_numpy())
+        counts.append(np.bincount(encoded.indices.to_numpy(), trained[docs], len(found[-1])))
+    distinct, of = np.unique(np.concatenate(found), return_inverse=True)
+    return distinct, np.bincount(of, np.concatenate(counts), len(distinct)).astype(np.int64)
 
-def latest_marks(words: Words, before: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """The last non-ASCII byte of each position's text before it, or 0."""
-    marks = np.r_[-1, np.flatnonzero(words.data >= 0x80)]
-    latest = marks[np.searchsorted(marks, before) - 1]
-    return np.where(latest >= words.offsets[docs], words.data[latest] if len(words.data) else 0, 0).astype(np.uint64)
 
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """Texts in blocks. One row of a block has its packed texts; the others hold its distinct words, with
+    their fingerprints as ``key``, or its distinct pairs of a context and a byte, both with training counts."""
+    schema = pa.schema([("block", pa.int64()), ("texts", pa.binary()), ("word", pa.binary()), ("key", pa.int64()),
+                        ("pair", pa.int64()), ("n", pa.int64())])
 
-def block_tables(docs: DataFrame) -> DataFrame:
-    """Texts in blocks. One row of a block has the packed texts, each a list of positions in the
-    block's distinct words after marks; the other rows hold those words with training counts."""
+    def rows(block: int, **columns: pa.Array) -> pa.RecordBatch:
+        k = len(next(iter(columns.values())))
+        columns["block"] = pa.array(np.full(k, block))
+        return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(k, f.type)) for f in schema], schema=schema)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in pieces(batches, limit=BLOCK_BYTES):
-            words, n = find_words(batch.column("text"), lower=True), batch.num_rows
-            docs = np.r_[words.docs, np.arange(n)]
-            marks = latest_marks(words, np.r_[words.starts, words.offsets[1:]], docs)
-            keys = mixed(np.r_[words.keys(), np.zeros(n, dtype=np.uint64)] + marks)
-            _, first, code, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-            # Frequent words get small codes, which pack better.
-            order = np.argsort(-count, kind="stable")
-            first, place = first[order], np.empty(len(order), dtype=np.int64)
-            place[order] = np.arange(len(order))
-            code = place[code]
-            held = batch.column("held_out").to_numpy(zero_copy_only=False)
-            trained = np.bincount(code, ~held[docs], len(first)).astype(np.int64)
-            spans = zip(np.r_[words.starts, np.zeros(n, int)][first], np.r_[words.ends, np.zeros(n, int)][first], strict=True)
-            codes = np.insert(code[:-n], words.bounds[1:], code[-n:]).astype(np.uint32)
-            sizes = np.bincount(words.docs, words.ends - words.starts + 1, n).astype(np.int64) + len(END) + 1
-            texts = pa.table({"doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"),
-                              "n_tokens": words.counts + 1, "n_bytes": sizes}).to_pylist()
-            row = {"block": block, "texts": texts, "codes": pa.compress(codes.tobytes(), "zstd", asbytes=True)}
-            schema = pa.schema([("block", pa.int64()), ("texts", TEXTS), ("codes", pa.binary()), ("code", pa.int32()),
-                                ("word", pa.binary()), ("mark", pa.int32()), ("n", pa.int64())])
-            yield pa.RecordBatch.from_pylist([row], schema=schema)
-            k = len(first)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(k, block)), pa.nulls(k, TEXTS), pa.nulls(k, pa.binary()), pa.array(np.arange(k), pa.int32()),
-                pa.array([words.data[a:b].tobytes() or END for a, b in spans], pa.binary()),
-                pa.array(marks[first].astype(np.int32)), pa.array(trained)], schema=schema)
+            packed = pa.BufferOutputStream()
+            with pa.ipc.new_stream(packed, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(batch)
+            yield rows(block, texts=pa.array([packed.getvalue().to_pybytes()], pa.binary()))
+            words = find_words(batch.column("text"), lower=True)
+            trained = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+            of, keys = token_keys(words)
+            keys, first, code = np.unique(keys, return_index=True, return_inverse=True)
+            k = len(words.starts)
+            spelled = [words.data[words.starts[i]:words.ends[i]].tobytes() if i < k else END for i in first]
+            yield rows(block, word=pa.array(spelled, pa.binary()), key=pa.array(keys),
+                       n=pa.array(np.bincount(code, trained[of], len(keys)).astype(np.int64)))
+            pairs, counts = count_pairs(words, trained)
+            yield rows(block, pair=pa.array(pairs), n=pa.array(counts))
             block += 1
 
-    return docs.mapInArrow(scan, "block long, texts array<struct<doc_id:long,held_out:boolean,n_tokens:long,n_bytes:long>>, "
-                                 "codes binary, code int, word binary, mark int, n long")
+    return docs.mapInArrow(scan, "block long, texts binary, word binary, key long, pair long, n long")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -297,38 +235,35 @@ def score_texts(docs: DataFrame) -> DataFrame:
     probability under smoothed word frequencies), ``score`` (that under the
     context tree) and ``bits_per_byte``.
 
-    Null and empty texts hold only the end mark. Rows that repeat an id are
-    scored one by one. Other columns are ignored. With no training rows every
-    byte costs eight bits.
+    Null and empty texts hold only the end mark. A very long text is a block of its
+    own and is scored whole. Rows that repeat an id are scored one by one. Other
+    columns are ignored. With no training rows every byte costs eight bits.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    blocks = stored(block_tables(docs), "text-blocks")
-    uses = F.collect_list(F.struct("mark", "n", "block", "code")).alias("uses")
-    vocabulary = blocks.where("word is not null").groupBy("word").agg(F.sum("n").alias("known"), uses)
-    chunks = stored(chunk_words(vocabulary), "vocabulary")
-    total, distinct = (n or 0 for n in chunks.agg(F.sum("tokens"), F.sum("known")).first())
-    pairs = chunks.where("words is null").select("chunk", "context", "symbol", "n")
-    scored = pairs.drop("n").join(score_pairs(pairs), ["context", "symbol"])
-    words = chunks.where("words is not null").select(F.col("chunk").alias("word_chunk"), "words")
-    values = stored(words.groupBy("word_chunk").cogroup(scored.groupBy("chunk")).applyInArrow(
-        score_words, "block long, code int, known long, log10 float"), "word-scores")
-
-    def add_up(key: tuple, texts: pa.Table, words: pa.Table) -> pa.Table:
-        order = np.argsort(words.column("code").to_numpy())
-        known, log10 = words.column("known").to_numpy()[order], words.column("log10").to_numpy()[order].astype(float)
-        base = np.log10((known + 0.1) / (total + 0.1 * (distinct + 1)))
-        own = texts.column("texts").combine_chunks().flatten()
-        n, lengths = len(own), own.field("n_tokens").to_numpy()
-        packed = texts.column("codes")[0].as_buffer()
-        codes = np.frombuffer(pa.decompress(packed, 4 * int(lengths.sum()), "zstd"), np.uint32)
-        doc = np.repeat(np.arange(n), lengths)
+    blocks = stored(text_blocks(docs), "text-blocks")
+    words, pairs = blocks.where("word is not null"), blocks.where("pair is not null")
+    vocabulary = stored(words.groupBy("word").agg(F.sum("n").alias("known")), "vocabulary")
+    total, distinct = (n or 0 for n in vocabulary.agg(F.sum("known"), F.count_if(F.col("known") > 0)).first())
+    known = words.join(vocabulary, "word").select("block", "key", "known", F.lit(None).cast("float").alias("log10"))
+    coded = pairs.join(score_pairs(pairs), "pair").select("block", F.col("pair").alias("key"), F.lit(None).cast("long"), "log10")
+
+    def add_up(key: tuple, texts: pa.Table, values: pa.Table) -> pa.Table:
+        batch = pa.ipc.open_stream(texts.column("texts")[0].as_buffer()).read_next_batch()
+        words, n = find_words(batch.column("text"), lower=True), batch.num_rows
+        seen, priced = (values.filter(pc.is_valid(values.column(c))).combine_chunks() for c in ("known", "log10"))
+        of, keys = token_keys(words)
+        counts = seen.column("known").to_numpy()[pc.index_in(pa.array(keys), seen.column("key")).to_numpy()]
+        log10, score, sizes = priced.column("log10").to_numpy(), np.zeros(n), np.zeros(n, dtype=np.int64)
+        for docs, pairs in coded_pairs(words):
+            score += np.bincount(docs, log10[pc.index_in(pa.array(pairs), priced.column("key")).to_numpy()], n)
+            sizes += np.bincount(docs, minlength=n)
         return pa.table({
-            "doc_id": own.field("doc_id"), "held_out": own.field("held_out"), "n_tokens": lengths,
-            "n_known": np.bincount(doc[known[codes] > 0], minlength=n), "n_bytes": own.field("n_bytes"),
-            "base_score": np.bincount(doc, base[codes], n), "score": np.bincount(doc, log10[codes], n),
+            "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"), "n_tokens": words.counts + 1,
+            "n_known": np.bincount(of[counts > 0], minlength=n), "n_bytes": sizes,
+            "base_score": np.bincount(of, np.log10((counts + 0.1) / (total + 0.1 * (distinct + 1))), n), "score": score,
         })
 
-    texts = blocks.where("codes is not null").select(F.col("block").alias("text_block"), "texts", "codes")
-    scored = texts.groupBy("text_block").cogroup(values.groupBy("block")).applyInArrow(add_up, SCORE_SCHEMA)
+    texts = blocks.where("texts is not null").select(F.col("block").alias("text_block"), "texts")
+    scored = texts.groupBy("text_block").cogroup(known.union(coded).groupBy("block")).applyInArrow(add_up, SCORE_SCHEMA)
     return scored.withColumn("train_tokens", F.lit(total).cast("long")).withColumn(
         "bits_per_byte", -F.col("score") * math.log2(10) / F.col("n_bytes"))
