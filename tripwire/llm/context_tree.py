@@ -35,9 +35,10 @@ DEPTH = 5
 SHARED = 2
 #: The end mark; white space, so no word equals it. Before a text's first byte stand only such marks.
 END = b"\n"
-BLOCK_BYTES = 16 << 20
+#: Bytes of text that share one list of distinct words and contexts.
+BLOCK_BYTES = 64 << 20
 #: Bytes whose contexts are held in memory together.
-STRETCH_BYTES = 4 << 20
+STRETCH_BYTES = 2 << 20
 SCORE_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, n_bytes long, "
                 "base_score double, score double")
 
@@ -63,8 +64,9 @@ def coded_pairs(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         pairs = data[at:to].astype(np.int64)
         for back in range(1, DEPTH + 1):
             pairs |= data[at - back:to - back].astype(np.int64) << 8 * back
-        own = np.flatnonzero(coded[at:to])
-        yield np.searchsorted(ends, own + at, "right"), pairs[own]
+        first, last = np.searchsorted(ends, [at, to - 1], "right")
+        docs = np.repeat(np.arange(first, last + 1), np.diff(np.r_[at, ends[first:last], to]))
+        yield docs[coded[at:to]], pairs[coded[at:to]]
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -182,48 +184,55 @@ def token_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.r_[words.docs, np.arange(n)], np.r_[words.keys(), np.zeros(n, dtype=np.uint64)].view(np.int64)
 
 
-def count_pairs(words: Words, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a context and a byte with their number in ``trained`` texts."""
-    found, counts = [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
-    for docs, pairs in coded_pairs(words):
-        encoded = pa.array(pairs).dictionary_encode()
-        found.append(encoded.dictionary.to_numpy())
-        counts.append(np.bincount(encoded.indices.to_numpy(), trained[docs], len(found[-1])))
-    distinct, of = np.unique(np.concatenate(found), return_inverse=True)
-    return distinct, np.bincount(of, np.concatenate(counts), len(distinct)).astype(np.int64)
+def counted(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of several lists of keys and counts, with the sums of their counts."""
+    keys, of = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+    return keys, np.bincount(of, np.concatenate([n for _, n in found]), len(keys))
+
+
+def count_keys(keys: np.ndarray, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and how often each stands where ``trained`` is set."""
+    encoded = pa.array(keys).dictionary_encode()
+    return encoded.dictionary.to_numpy(), np.bincount(encoded.indices.to_numpy(), trained, len(encoded.dictionary))
+
+
+def count_texts(batch: pa.RecordBatch) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """The distinct tokens of a batch of texts, and its distinct pairs of a context and a byte, with training counts."""
+    words, trained = find_words(batch.column("text"), lower=True), ~batch.column("held_out").to_numpy(zero_copy_only=False)
+    docs, keys = token_keys(words)
+    return count_keys(keys, trained[docs]), counted([count_keys(pairs, trained[docs]) for docs, pairs in coded_pairs(words)])
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """Texts in blocks. One row of a block has its packed texts; the others hold its distinct words, with
-    their fingerprints as ``key``, or its distinct pairs of a context and a byte, both with training counts."""
-    schema = pa.schema([("block", pa.int64()), ("texts", pa.binary()), ("word", pa.binary()), ("key", pa.int64()),
-                        ("pair", pa.int64()), ("n", pa.int64())])
+    """Texts in blocks. Some rows of a block have its packed texts; the others hold the fingerprint of a distinct
+    ``word`` or a distinct ``pair`` of a context and a byte, both with training counts."""
+    schema = pa.schema([("block", pa.int64()), ("texts", pa.binary()), ("word", pa.int64()), ("pair", pa.int64()), ("n", pa.int64())])
 
     def rows(block: int, **columns: pa.Array) -> pa.RecordBatch:
         k = len(next(iter(columns.values())))
         columns["block"] = pa.array(np.full(k, block))
         return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(k, f.type)) for f in schema], schema=schema)
 
+    def distinct(block: int, found: list[tuple]) -> Iterator[pa.RecordBatch]:
+        for name, parts in zip(("word", "pair"), zip(*found, strict=True), strict=False):
+            keys, counts = counted(parts)
+            yield rows(block, **{name: pa.array(keys), "n": pa.array(counts.astype(np.int64))})
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in pieces(batches, limit=BLOCK_BYTES):
+        block, size, found = TaskContext.get().partitionId() << 32, 0, []
+        for batch in pieces(batches):
             packed = pa.BufferOutputStream()
             with pa.ipc.new_stream(packed, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                 out.write_batch(batch)
             yield rows(block, texts=pa.array([packed.getvalue().to_pybytes()], pa.binary()))
-            words = find_words(batch.column("text"), lower=True)
-            trained = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-            of, keys = token_keys(words)
-            keys, first, code = np.unique(keys, return_index=True, return_inverse=True)
-            k = len(words.starts)
-            spelled = [words.data[words.starts[i]:words.ends[i]].tobytes() if i < k else END for i in first]
-            yield rows(block, word=pa.array(spelled, pa.binary()), key=pa.array(keys),
-                       n=pa.array(np.bincount(code, trained[of], len(keys)).astype(np.int64)))
-            pairs, counts = count_pairs(words, trained)
-            yield rows(block, pair=pa.array(pairs), n=pa.array(counts))
-            block += 1
+            found.append(count_texts(batch))
+            size += batch.nbytes
+            if size >= BLOCK_BYTES:
+                yield from distinct(block, found)
+                block, size, found = block + 1, 0, []
+        yield from distinct(block, found)
 
-    return docs.mapInArrow(scan, "block long, texts binary, word binary, key long, pair long, n long")
+    return docs.mapInArrow(scan, "block long, texts binary, word long, pair long, n long")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -235,8 +244,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     probability under smoothed word frequencies), ``score`` (that under the
     context tree) and ``bits_per_byte``.
 
-    Null and empty texts hold only the end mark. A very long text is a block of its
-    own and is scored whole. Rows that repeat an id are scored one by one. Other
+    Null and empty texts hold only the end mark. Very long texts are scored whole. Rows that repeat an id are scored one by one. Other
     columns are ignored. With no training rows every byte costs eight bits.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
@@ -244,18 +252,16 @@ def score_texts(docs: DataFrame) -> DataFrame:
     words, pairs = blocks.where("word is not null"), blocks.where("pair is not null")
     vocabulary = stored(words.groupBy("word").agg(F.sum("n").alias("known")), "vocabulary")
     total, distinct = (n or 0 for n in vocabulary.agg(F.sum("known"), F.count_if(F.col("known") > 0)).first())
-    known = words.join(vocabulary, "word").select("block", "key", "known", F.lit(None).cast("float").alias("log10"))
+    known = words.join(vocabulary, "word").select("block", F.col("word").alias("key"), "known", F.lit(None).cast("float").alias("log10"))
     coded = pairs.join(score_pairs(pairs), "pair").select("block", F.col("pair").alias("key"), F.lit(None).cast("long"), "log10")
 
-    def add_up(key: tuple, texts: pa.Table, values: pa.Table) -> pa.Table:
-        batch = pa.ipc.open_stream(texts.column("texts")[0].as_buffer()).read_next_batch()
+    def score_batch(batch: pa.RecordBatch, seen: pa.Table, coded: pa.Table) -> pa.Table:
         words, n = find_words(batch.column("text"), lower=True), batch.num_rows
-        seen, priced = (values.filter(pc.is_valid(values.column(c))).combine_chunks() for c in ("known", "log10"))
         of, keys = token_keys(words)
         counts = seen.column("known").to_numpy()[pc.index_in(pa.array(keys), seen.column("key")).to_numpy()]
-        log10, score, sizes = priced.column("log10").to_numpy(), np.zeros(n), np.zeros(n, dtype=np.int64)
+        log10, score, sizes = coded.column("log10").to_numpy(), np.zeros(n), np.zeros(n, dtype=np.int64)
         for docs, pairs in coded_pairs(words):
-            score += np.bincount(docs, log10[pc.index_in(pa.array(pairs), priced.column("key")).to_numpy()], n)
+            score += np.bincount(docs, log10[pc.index_in(pa.array(pairs), coded.column("key")).to_numpy()], n)
             sizes += np.bincount(docs, minlength=n)
         return pa.table({
             "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"), "n_tokens": words.counts + 1,
@@ -263,6 +269,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
             "base_score": np.bincount(of, np.log10((counts + 0.1) / (total + 0.1 * (distinct + 1))), n), "score": score,
         })
 
+    def add_up(key: tuple, texts: pa.Table, values: pa.Table) -> pa.Table:
+        seen, coded = (values.filter(pc.is_valid(values.column(c))).combine_chunks() for c in ("known", "log10"))
+        return pa.concat_tables(score_batch(pa.ipc.open_stream(packed.as_buffer()).read_next_batch(), seen, coded)
+                                for packed in texts.column("texts"))
+
     texts = blocks.where("texts is not null").select(F.col("block").alias("text_block"), "texts")
     scored = texts.groupBy("text_block").cogroup(known.union(coded).groupBy("block")).applyInArrow(add_up, SCORE_SCHEMA)
     return scored.withColumn("train_tokens", F.lit(total).cast("long")).withColumn(
