@@ -37,8 +37,10 @@ SHARED = 2
 END = b"\n"
 #: Bytes of text that share one list of distinct words and contexts.
 BLOCK_BYTES = 64 << 20
-#: Bytes whose contexts are held in memory together.
-STRETCH_BYTES = 2 << 20
+#: Bytes of text that are packed together, and of these the bytes whose contexts are held in memory together.
+PIECE_BYTES, STRETCH_BYTES = 2 << 20, 1 << 20
+#: Lists of distinct keys that are held before they are merged, and the rows in which merged ones are passed on.
+MOST_LISTS, OUTPUT_ROWS = 4, 1 << 16
 SCORE_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, n_bytes long, "
                 "base_score double, score double")
 
@@ -216,16 +218,20 @@ def text_blocks(docs: DataFrame) -> DataFrame:
     def distinct(block: int, found: list[tuple]) -> Iterator[pa.RecordBatch]:
         for name, parts in zip(("word", "pair"), zip(*found, strict=True), strict=False):
             keys, counts = counted(parts)
-            yield rows(block, **{name: pa.array(keys), "n": pa.array(counts.astype(np.int64))})
+            for at in range(0, len(keys), OUTPUT_ROWS):
+                own = slice(at, at + OUTPUT_ROWS)
+                yield rows(block, **{name: pa.array(keys[own]), "n": pa.array(counts[own].astype(np.int64))})
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size, found = TaskContext.get().partitionId() << 32, 0, []
-        for batch in pieces(batches):
+        for batch in pieces(batches, limit=PIECE_BYTES):
             packed = pa.BufferOutputStream()
             with pa.ipc.new_stream(packed, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                 out.write_batch(batch)
             yield rows(block, texts=pa.array([packed.getvalue().to_pybytes()], pa.binary()))
             found.append(count_texts(batch))
+            if len(found) == MOST_LISTS:
+                found = [tuple(counted(parts) for parts in zip(*found, strict=True))]
             size += batch.nbytes
             if size >= BLOCK_BYTES:
                 yield from distinct(block, found)
