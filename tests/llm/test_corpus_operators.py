@@ -275,6 +275,24 @@ def test_weak_secrets_need_a_partner(spark):
     assert spans == {0: "", 1: "linked:15:28", 2: "", 3: "assign:15:28", 4: "access:4:24", 5: "hex:0:24", 6: "", 7: ""}
 
 
+def test_strong_secrets_match_brute_force(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(5)
+    parts = ["token", "API-key", "api_key", "PassWord", "=", ": ", " = '", '"', "AKIA", "A1B2C3D4E5F6G7H8", "deadbeef01234567", "é", "\n", " ", "x9_"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(300)]
+    patterns = [
+        ("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        ("access", r"(AKIA[A-Z0-9]+)", 20), ("hex", r"([0-9a-f]+)", 24)]
+    rows = [*enumerate(texts), (0, texts[0]), (None, None)]
+    got = credentials.find_credentials(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        text = "" if r.doc_id is None else texts[r.doc_id]
+        expected = sorted((m.start(), rank, m.end()) for rank, (_, pattern, least) in enumerate(patterns, 1)
+                          for m in re.finditer(pattern, text) if len(m[1]) >= least)
+        assert [(s["start"], s["rank"], s["end"]) for s in r.spans if s["kind"] != "linked"] == expected
+
+
 def test_secrets_in_configuration_are_linked(spark):
     """All credentials here are made up for the test."""
     key = "AKIA" + "B2" * 8
