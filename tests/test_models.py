@@ -84,6 +84,35 @@ def test_training_lowers_error_and_sets_threshold(spark):
     assert trained.threshold == pytest.approx(np.quantile(err, 0.99), rel=1e-6)
 
 
+def test_training_in_parts_gives_one_network_below_its_start(spark, monkeypatch):
+    """All rows count, not only those that training starts on, and partitions don't matter."""
+    rng = np.random.default_rng(3)
+    latent = rng.normal(size=(4000, 2))
+    x = np.column_stack([latent[:, 0], latent[:, 0] * 2 + latent[:, 1], latent[:, 1], latent[:, 0] - latent[:, 1]])
+    rows = [(i, 1, i % 7, *map(float, r)) for i, r in enumerate(x)]
+    df = spark.createDataFrame(rows, ["item_id", "location_id", "minute_window", *ae.FEATURES])
+    monkeypatch.setattr(ae, "START_ROWS", 200)
+    z = (x - x.mean(0)) / x.std(0)
+
+    def error(net):
+        return np.mean((z - _numpy_forward(net, z)) ** 2)
+
+    start = ae.train_autoencoder(df, passes=0)
+    few, many = (ae.train_autoencoder(df.repartition(parts)) for parts in (3, 16))
+    assert few.net == many.net and few.threshold == many.threshold
+    assert few.training_rows == 4000
+    assert error(few.net) < 0.8 * error(start.net)
+    assert error(few.net) < 0.5
+
+
+def test_minimize_finds_the_lowest_point_of_a_narrow_valley():
+    def valley(points):
+        return [((1 - a) ** 2 + 100 * (b - a * a) ** 2,
+                 np.array([-2 * (1 - a) - 400 * a * (b - a * a), 200 * (b - a * a)])) for a, b in points]
+
+    assert np.allclose(ae.minimize(valley, np.array([-1.2, 1.0]), 200), [1, 1], atol=1e-4)
+
+
 def test_kmeans_recovers_planted_clusters_and_centres_are_means(spark):
     rng = np.random.default_rng(11)
     centres = np.array([[0, 0], [10, 10], [0, 20]])

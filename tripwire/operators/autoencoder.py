@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,9 @@ from pyspark.sql import types as T
 
 from tripwire.functions.time import minute_of
 from tripwire.functions.vectors import forward, mean_squared_difference, zscores_of_filled
+from tripwire.operators.clustering import fit_standardizer, in_parts
 from tripwire.operators.features import FEATURES
 from tripwire.operators.quantiles import exact_quantiles
-from tripwire.session import lineage_cut
 from tripwire.sources.models import Autoencoder, Layer, Scaler
 
 # The fixed normal-behaviour baseline the live scorer standardises with:
@@ -166,7 +167,11 @@ def verdict_drift(verdicts: DataFrame, time_col: str = "minute_window", grain: s
 # ---------------------------------------------------------------- training
 
 LAYER_SIZES = (4, 8, 4, 2, 4, 8, 4)
-ROWS_PER_SHARD = 50_000
+# Rows on which training starts, and the step lengths that each pass over all rows tries at once.
+START_ROWS = 50_000
+STEP_LENGTHS = (4.0, 1.0, 0.25, 0.0625)
+# Earlier steps from which the curvature of the loss is estimated.
+REMEMBERED_STEPS = 10
 
 
 @dataclass
@@ -249,100 +254,121 @@ def train_autoencoder(
     epochs: int = 20,
     batch_size: int = 64,
     learning_rate: float = 0.001,
+    passes: int = 20,
     seed: int = 42,
     q: float = 0.99,
     name: str = "autoencoder",
 ) -> TrainedAutoencoder:
-    """Train the 4-8-4-2-4-8-4 autoencoder data-parallel, one Spark job per epoch.
-
-    Rows are hashed into shards of about ``ROWS_PER_SHARD`` rows. Every epoch
-    each shard runs shuffled mini-batch Adam from the shared weights in a
-    pandas task (``applyInPandas``); the new weights, and Adam's moments, are
-    then averaged by row count inside Spark (174 numbers reach the driver).
-    Rows are sorted by key inside a shard before the seeded shuffle, so a
-    run repeats. The threshold is the exact ``q`` quantile of the training
-    errors under the final weights.
+    """Train the 4-8-4-2-4-8-4 autoencoder on all rows of ``history``.
+
+    Mini-batch Adam over ``START_ROWS`` rows, chosen by a hash, gives starting weights.
+    ``passes`` quasi-Newton steps then lower the mean error of all rows: every
+    step sums the gradients of the whole history in Spark, so all parts share one set
+    of weights throughout. A pass never raises the error. The same rows and seed give
+    the same network, however the rows are partitioned. The threshold is the exact
+    ``q`` quantile of the training errors under the final weights.
     """
-    spark = history.sparkSession
     sizes = LAYER_SIZES
-    # Written once below the shared folder: the moments, the shards and the
-    # final errors all read it, and a lost executor mid-training re-reads
-    # files instead of re-aggregating the event log.
-    history = lineage_cut(history.select(*dict.fromkeys([*keys, *cols])))
-    scaler = Scaler(tuple(cols), *_moments(history, cols))
+    filled = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols]
+    # Written once below the shared folder: every pass reads it, and a lost executor
+    # re-reads files instead of re-aggregating the event log.
+    history = in_parts(history.select(*keys, *filled))
+    scaler = fit_standardizer(history, cols)
     z, names = standardized(history, scaler, cols=cols, keep=keys)
-    n = z.count()
-    shards = max(1, math.ceil(n / ROWS_PER_SHARD))
-    shard_of = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.lit(seed)), F.lit(shards)).cast("int")
-    # Dealt by shard once, so that no epoch shuffles the rows again.
-    data = z.withColumn("_shard", shard_of).repartition("_shard").persist(StorageLevel.MEMORY_AND_DISK)
-    sort_keys = list(keys)
-
-    flat = _flatten(_init_params(sizes, seed))
-    m = np.zeros_like(flat)
-    v = np.zeros_like(flat)
-    step = 0
-    out_schema = T.StructType([
-        T.StructField("rows", T.LongType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("p", T.DoubleType()),
-        T.StructField("m", T.DoubleType()),
-        T.StructField("v", T.DoubleType()),
-        T.StructField("step", T.LongType()),
-    ])
+    luck = F.xxhash64(*keys, F.lit(seed))
+    start = z.orderBy(luck, *keys, *names).limit(START_ROWS).select(*names)
+    flat = _starting_weights(start, _flatten(_init_params(sizes, seed)), sizes, seed, epochs, batch_size, learning_rate)
+    if flat is None:
+        return TrainedAutoencoder(_as_network(_flatten(_init_params(sizes, seed)), sizes, name), scaler, None, 0)
+    rows = z.select(*names).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if n:
-            for epoch in range(epochs):
-                run_shard = _shard_trainer(
-                    (flat.copy(), m.copy(), v.copy(), step), epoch, seed, sort_keys, names,
-                    sizes, batch_size, learning_rate)
-                shard_params = data.groupBy("_shard").applyInPandas(run_shard, out_schema)
-                averaged = shard_params.groupBy("pos").agg(
-                    (F.sum(F.col("p") * F.col("rows")) / F.sum("rows")).alias("p"),
-                    (F.sum(F.col("m") * F.col("rows")) / F.sum("rows")).alias("m"),
-                    (F.sum(F.col("v") * F.col("rows")) / F.sum("rows")).alias("v"),
-                    F.max("step").alias("step"),
-                ).collect()
-                averaged.sort(key=lambda r: r["pos"])
-                flat = np.array([r["p"] for r in averaged])
-                m = np.array([r["m"] for r in averaged])
-                v = np.array([r["v"] for r in averaged])
-                step = int(averaged[0]["step"])
-        net = _as_network(flat, sizes, name)
-        errors = reconstruction_errors(history, net, scaler, keep=keys, name="_e")
-        threshold = exact_quantiles(errors, "_e", [q], names=["t"]).first() if n else None
+        n = rows.count()
+        flat = minimize(lambda points: _mean_losses(rows, n, points, sizes), flat, passes)
     finally:
-        data.unpersist()
-    return TrainedAutoencoder(net, scaler, threshold["t"] if threshold else None, n)
-
-
-def _shard_trainer(state, epoch, seed, sort_keys, names, sizes, batch_size, learning_rate):
-    """The pandas function that runs one epoch of Adam on one shard."""
-    def run_shard(pdf):
-        import pandas as pd
-        p0, m0, v0, s0 = state
-        pdf = pdf.sort_values(sort_keys, na_position="first", kind="mergesort")
-        shard = int(pdf["_shard"].iloc[0])
-        rng = np.random.default_rng([seed, epoch, shard])
-        x = pdf[names].to_numpy(dtype=np.float64)
-        p1, m1, v1, s1 = _adam_epoch(x, p0, m0, v0, s0, sizes, rng, batch_size, learning_rate)
-        k = len(p1)
-        return pd.DataFrame({
-            "rows": np.full(k, len(x), dtype=np.int64), "pos": np.arange(k, dtype=np.int32),
-            "p": p1, "m": m1, "v": v1, "step": np.full(k, s1, dtype=np.int64),
-        })
-    return run_shard
-
-
-def _moments(df, cols):
-    aggs = []
-    for c in cols:
-        filled = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
-        aggs += [F.avg(filled).alias(f"m_{c}"), F.stddev_pop(filled).alias(f"s_{c}")]
-    row = df.agg(*aggs).first()
-    means = tuple(float(row[f"m_{c}"] or 0.0) for c in cols)
-    stds = tuple(float(row[f"s_{c}"]) if row[f"s_{c}"] else 1.0 for c in cols)
-    return means, stds
+        rows.unpersist()
+    net = _as_network(flat, sizes, name)
+    errors = reconstruction_errors(history, net, scaler, keep=keys, name="_e")
+    threshold = exact_quantiles(errors, "_e", [q], names=["t"]).first()
+    return TrainedAutoencoder(net, scaler, threshold["t"], n)
+
+
+def _matrix(table) -> np.ndarray:
+    return np.column_stack([c.to_numpy() for c in table.columns])
+
+
+def _starting_weights(start: DataFrame, flat, sizes, seed, epochs, batch_size, learning_rate) -> np.ndarray | None:
+    """The weights after mini-batch Adam over the few rows of ``start``, in one task; None without rows."""
+    def fit(batches):
+        x = np.concatenate([np.zeros((0, sizes[0])), *map(_matrix, batches)])
+        rng = np.random.default_rng(seed)
+        weights, m, v, step = flat, np.zeros_like(flat), np.zeros_like(flat), 0
+        for _ in range(epochs):
+            weights, m, v, step = _adam_epoch(x, weights, m, v, step, sizes, rng, batch_size, learning_rate)
+        if len(x):
+            yield pa.RecordBatch.from_arrays([pa.array([weights])], names=["weights"])
+
+    fitted = start.coalesce(1).mapInArrow(fit, "weights array<double>").first()
+    return np.array(fitted["weights"]) if fitted else None
+
+
+def _mean_losses(rows: DataFrame, n: int, points: Sequence[np.ndarray], sizes) -> list[tuple[float, np.ndarray]]:
+    """Mean loss and gradient over all ``n`` rows at each of several weight vectors, in one pass.
+
+    Each part adds up its own rows. The parts' sums are added as decimals, whose order doesn't matter.
+    """
+    def add_up(batches):
+        sums = np.zeros((len(points), 1 + len(points[0])))
+        for batch in batches:
+            x = _matrix(batch)
+            for own, flat in zip(sums, points):
+                loss, grads = mlp_loss_and_grads(_unflatten(flat, sizes), x)
+                own += np.r_[loss, _flatten(grads)] * (len(x) / n)
+        # A step that is far too long may overflow; any huge loss rules it out.
+        sums = np.nan_to_num(sums, nan=1e9).clip(-1e9, 1e9).ravel()
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], names=["at", "value"])
+
+    sums = rows.mapInArrow(add_up, "at long, value double").groupBy("at").agg(
+        F.sum(F.col("value").cast("decimal(28,18)")).cast("double").alias("value")).toPandas()
+    table = sums.sort_values("at")["value"].to_numpy().reshape(len(points), -1)
+    return [(float(row[0]), row[1:]) for row in table]
+
+
+def minimize(evaluate, at: np.ndarray, passes: int) -> np.ndarray:
+    """Lower a function by limited-memory quasi-Newton steps (BFGS).
+
+    ``evaluate`` returns value and gradient at each of several points. Every pass tries all
+    ``STEP_LENGTHS`` along one direction and keeps the best, if it is lower than before.
+    """
+    (loss, grad), = evaluate([at])
+    steps: list[tuple[np.ndarray, np.ndarray]] = []
+    reach = 0.1
+    for _ in range(passes):
+        direction = _downhill(grad, steps) if steps else -grad * reach / max(float(np.linalg.norm(grad)), 1e-12)
+        points = [at + length * direction for length in STEP_LENGTHS]
+        found = evaluate(points)
+        best = min(range(len(points)), key=lambda i: found[i][0])
+        if found[best][0] >= loss:
+            # The curvature misled, or the first step was too long: start again with a short one.
+            steps, reach = [], reach / 100
+            continue
+        moved, turned = points[best] - at, found[best][1] - grad
+        at, (loss, grad) = points[best], found[best]
+        if moved @ turned > 1e-10 * (turned @ turned):
+            steps = [*steps, (moved, turned)][-REMEMBERED_STEPS:]
+    return at
+
+
+def _downhill(grad: np.ndarray, steps: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The gradient's opposite, corrected by the curvature met on earlier ``steps``."""
+    direction, used = -grad, []
+    for moved, turned in reversed(steps):
+        used.append((moved @ direction) / (moved @ turned))
+        direction = direction - used[-1] * turned
+    moved, turned = steps[-1]
+    direction = direction * ((moved @ turned) / (turned @ turned))
+    for (moved, turned), share in zip(steps, reversed(used)):
+        direction = direction + moved * (share - (turned @ direction) / (moved @ turned))
+    return direction
 
 
 def _as_network(flat, sizes, name) -> Autoencoder:
