@@ -192,6 +192,21 @@ def counted(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys, np.bincount(of, np.concatenate([n for _, n in found]), len(keys))
 
 
+def values_by_key(rows: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the rows that hold a value in column ``name``, in ascending order, and their values."""
+    own = rows.select(["key", name])
+    own = own.filter(pc.is_valid(own.column(name)))
+    keys = own.column("key").to_numpy()
+    order = np.argsort(keys)
+    return keys[order], own.column(name).to_numpy()[order]
+
+
+def look_up(keys: np.ndarray, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The value of each key, all of which are in ``known``; each distinct key is searched once."""
+    encoded = pa.array(keys).dictionary_encode()
+    return known[1][np.searchsorted(known[0], encoded.dictionary.to_numpy())][encoded.indices.to_numpy()]
+
+
 def count_keys(keys: np.ndarray, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys and how often each stands where ``trained`` is set."""
     encoded = pa.array(keys).dictionary_encode()
@@ -261,13 +276,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
     known = words.join(vocabulary, "word").select("block", F.col("word").alias("key"), "known", F.lit(None).cast("float").alias("log10"))
     coded = pairs.join(score_pairs(pairs), "pair").select("block", F.col("pair").alias("key"), F.lit(None).cast("long"), "log10")
 
-    def score_batch(batch: pa.RecordBatch, seen: pa.Table, coded: pa.Table) -> pa.Table:
+    def score_batch(batch: pa.RecordBatch, seen: tuple, coded: tuple) -> pa.Table:
         words, n = find_words(batch.column("text"), lower=True), batch.num_rows
         of, keys = token_keys(words)
-        counts = seen.column("known").to_numpy()[pc.index_in(pa.array(keys), seen.column("key")).to_numpy()]
-        log10, score, sizes = coded.column("log10").to_numpy(), np.zeros(n), np.zeros(n, dtype=np.int64)
+        counts, score, sizes = look_up(keys, seen), np.zeros(n), np.zeros(n, dtype=np.int64)
         for docs, pairs in coded_pairs(words):
-            score += np.bincount(docs, log10[pc.index_in(pa.array(pairs), coded.column("key")).to_numpy()], n)
+            score += np.bincount(docs, look_up(pairs, coded), n)
             sizes += np.bincount(docs, minlength=n)
         return pa.table({
             "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"), "n_tokens": words.counts + 1,
@@ -276,7 +290,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         })
 
     def add_up(key: tuple, texts: pa.Table, values: pa.Table) -> pa.Table:
-        seen, coded = (values.filter(pc.is_valid(values.column(c))).combine_chunks() for c in ("known", "log10"))
+        seen, coded = (values_by_key(values, c) for c in ("known", "log10"))
         return pa.concat_tables(score_batch(pa.ipc.open_stream(packed.as_buffer()).read_next_batch(), seen, coded)
                                 for packed in texts.column("texts"))
 
