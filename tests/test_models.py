@@ -105,6 +105,12 @@ def test_training_in_parts_gives_one_network_below_its_start(spark, monkeypatch)
     assert error(few.net) < 0.5
 
 
+def test_training_without_rows_gives_no_threshold(spark):
+    names = ["item_id", "location_id", "minute_window", *ae.FEATURES]
+    trained = ae.train_autoencoder(spark.createDataFrame([], ", ".join(f"{n} long" for n in names)))
+    assert (trained.threshold, trained.training_rows, len(trained.net.layers)) == (None, 0, 6)
+
+
 def test_minimize_finds_the_lowest_point_of_a_narrow_valley():
     def valley(points):
         return [((1 - a) ** 2 + 100 * (b - a * a) ** 2,
