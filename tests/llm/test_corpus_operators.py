@@ -265,6 +265,35 @@ def test_leaks_match_brute_force(spark):
     assert got == {(0, 3), (1, 4), (3, 0), (4, 5)}
 
 
+def test_leaks_match_an_exact_search(spark):
+    """Items of 1 to 60 words, with a growing number of words changed, in texts of up to 30,000 words; some rows repeat."""
+    rng = random.Random(11)
+
+    def prose(n):
+        return [f"w{rng.randrange(300)}" for _ in range(n)]
+
+    def windows(text):
+        return {tuple(text[i:i + 5]) for i in range(max(len(text) - 4, 1))} if text else set()
+
+    items = [prose(n) for n in (1, 4, 5, 6, 9, 15, 30, 60) for _ in range(3)]
+    docs = [[], items[0], items[3]]
+    for item in items:
+        for changed in range(4):
+            copy = list(item)
+            for at in rng.sample(range(len(copy)), min(changed, len(copy))):
+                copy[at] = "other"
+            docs.append(prose(rng.choice([0, 40, 400])) + copy + prose(20))
+    docs.append(prose(15_000) + items[-1] + prose(15_000))
+    own, found = [windows(d) for d in docs], [windows(i) for i in items]
+    expected = {(d, i): len(a & b) for d, a in enumerate(own) for i, b in enumerate(found) if len(a & b) >= 0.8 * len(b)}
+    rows = [(i, " ".join(d)) for i, d in enumerate(docs)]
+    got = decontamination.find_leaks(
+        spark.createDataFrame(rows + rows[::7], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in [*enumerate(items), (2, items[2])]], "item_id long, text string")).collect()
+    assert len(got) == len(expected) > 30
+    assert {(r.doc_id, r.item_id): r.n_shared for r in got} == expected
+
+
 def test_weak_secrets_need_a_partner(spark):
     """All credentials here are made up for the test."""
     far = "x " * 200
