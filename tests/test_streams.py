@@ -179,3 +179,50 @@ def test_stream_ban_list_equals_batch(spark, folder_name):
     batch = rules.ban_list(events(spark, folder).where("event_timestamp is not null"))
     assert canonical(got.select(batch.columns).toPandas()).equals(canonical(batch.toPandas()))
     assert folder_name == "odd" or got.count() > 0
+
+
+@pytest.fixture(scope="module")
+def backlog(spark, tables, tmp_path_factory):
+    """Events and messages that have piled up in four small files each."""
+    folder = _with_models(tables, tmp_path_factory.mktemp("backlog") / "tables")
+    for name in ("game_events", "event_messages"):
+        rows = spark.read.parquet(f"{tables}/{name}.parquet")
+        for part in rows.randomSplit([1.0] * 4, seed=1):
+            part.coalesce(1).write.mode("append").parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def _batches(spark, run):
+    """How many micro-batches each stream of a run took to read its table."""
+    import glob
+
+    from tripwire.session import job_dir
+
+    logs = glob.glob(job_dir(spark, "streams", "*", run, "**", "sources", "0"), recursive=True)
+    return [len(glob.glob(f"{log}/[0-9]*")) for log in logs]
+
+
+@pytest.mark.parametrize("job", ["continuous_player_verdicts"])
+def test_a_backlog_of_small_files_takes_one_batch(spark, backlog, job):
+    assert getattr(streams, job)(spark, backlog, run=f"backlog-{job}").count() >= 0
+    assert set(_batches(spark, f"backlog-{job}")) == {1}
+
+
+def test_batches_are_bounded_by_the_size_of_files(spark, backlog, monkeypatch):
+    from tripwire.streaming import sources
+
+    monkeypatch.setattr(sources, "BATCH_BYTES", 1)
+    got = streams.ingest_event_stream(spark, backlog, run="bounded")
+    assert _batches(spark, "bounded") == [4]
+    assert got.count() == streams.ingest_event_stream(spark, backlog, run="unbounded").count() > 0
+
+
+def test_watched_players_are_kept_on_disk(spark, backlog):
+    """Also in a session that names no place for streaming state."""
+    from tripwire.session import STREAMING_STATE_DEFAULTS, job_dir
+
+    plain = spark.newSession()
+    streams.continuous_player_verdicts(plain, backlog, run="on-disk")
+    with open(job_dir(plain, "streams", "players", "on-disk", "table-checkpoint", "offsets", "0")) as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert all(plain.conf.get(key, None) is None for key in STREAMING_STATE_DEFAULTS)

@@ -21,7 +21,7 @@ from pyspark.sql.streaming.query import StreamingQuery
 from tripwire.functions.time import utc
 from tripwire.operators import lateness, upkeep
 from tripwire.plans.inputs import autoencoder, events
-from tripwire.session import job_dir, use_utc
+from tripwire.session import job_dir, state_on_disk, use_utc
 from tripwire.sources import messages as msg
 from tripwire.sources.tables import GAME_EVENTS_SCHEMA
 from tripwire.streaming import jobs, sinks
@@ -138,7 +138,8 @@ def watch_players(spark: SparkSession, tables_dir: str, run: str) -> StreamingQu
     use_utc(spark)
     net, out = autoencoder(spark, tables_dir), os.path.join(_run_dir(spark, "players", run), "table")
     writer = sinks.merging_writer(out, jobs.busiest_verdicts, PLAYER_SCHEMA, prepare=lambda minutes: jobs.current_verdicts(minutes, net))
-    return sinks.start(jobs.player_minutes(event_stream(spark, tables_dir)), "update", f"{out}-checkpoint", writer)
+    with state_on_disk(spark):
+        return sinks.start(jobs.player_minutes(event_stream(spark, tables_dir)), "update", f"{out}-checkpoint", writer)
 
 
 def read_watched_players(spark: SparkSession, run: str) -> DataFrame:
