@@ -202,7 +202,7 @@ def _batches(spark, run):
     return [len(glob.glob(f"{log}/[0-9]*")) for log in logs]
 
 
-@pytest.mark.parametrize("job", ["continuous_player_verdicts", "stream_verdicts", "stream_message_stats", "stream_stats_per_minute", "stream_ban_list", "stream_player_rates", "live_exploit_alerts"])
+@pytest.mark.parametrize("job", ["continuous_player_verdicts", "stream_verdicts", "stream_message_stats", "stream_stats_per_minute", "stream_ban_list", "stream_player_rates", "live_exploit_alerts", "ingest_event_stream"])
 def test_a_backlog_of_small_files_takes_one_batch(spark, backlog, job):
     assert getattr(streams, job)(spark, backlog, run=f"backlog-{job}").count() >= 0
     assert set(_batches(spark, f"backlog-{job}")) == {1}
