@@ -10,6 +10,9 @@ from tripwire.operators.features import stats_per_minute
 from tripwire.operators.groups import group_medians
 from tripwire.session import lineage_cut
 
+#: Rows that one task adds up for the activity report.
+TASK_ROWS = 500_000
+
 #: Event types that add to a player's stock of an item, and those that take from it.
 GAINS = ("market_buy", "loot", "mine", "craft")
 LOSSES = ("market_sell", "destroy", "refine")
@@ -73,20 +76,22 @@ def market_concentration(events: DataFrame) -> DataFrame:
 def activity_report(events: DataFrame, grains: tuple[str, ...] = ("minute", "hour", "day")) -> DataFrame:
     """Actions, volume, prices, active players and newcomers per window of each time grain.
 
-    Events are added up per player and minute once; all grains are built from that.
+    Events are added up per player and minute once; all grains are built from that. Players are
+    dealt to more tasks as the log grows, so that none has to hold more of them.
     """
     timed = events.where("event_timestamp is not null")
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, events.count() // TASK_ROWS)
 
     def by_window(df: DataFrame, time: str) -> DataFrame:
         windows = [F.struct(F.lit(g).alias("grain"), F.date_trunc(g, F.col(time)).alias("window_start")) for g in grains]
         return df.withColumn("_w", F.explode(F.array(*windows))).select("*", "_w.*").drop("_w")
 
     sums = ["actions", "total_quantity", "_prices", "_priced"]
-    minutes = timed.groupBy("player_id", minute_of("event_timestamp").alias("_minute")).agg(
+    minutes = timed.withColumn("_minute", minute_of("event_timestamp")).repartition(tasks, "player_id", "_minute").groupBy("player_id", "_minute").agg(
         F.count("*").alias("actions"), F.sum("quantity").alias("total_quantity"),
         F.sum("price_per_item").alias("_prices"), F.count("price_per_item").alias("_priced"))
     keys = ["grain", "window_start"]
-    players = by_window(minutes, "_minute").groupBy(*keys, "player_id").agg(*(F.sum(c).alias(c) for c in sums))
+    players = by_window(minutes, "_minute").repartition(len(grains) * tasks, *keys, "player_id").groupBy(*keys, "player_id").agg(*(F.sum(c).alias(c) for c in sums))
     windows = players.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums), F.count("player_id").alias("active_players"))
     firsts = timed.where("player_id is not null").groupBy("player_id").agg(F.min("event_timestamp").alias("_first"))
     newcomers = by_window(firsts, "_first").groupBy(*keys).agg(F.count("*").alias("new_players"))
