@@ -119,6 +119,18 @@ def test_minimize_finds_the_lowest_point_of_a_narrow_valley():
     assert np.allclose(ae.minimize(valley, np.array([-1.2, 1.0]), 200), [1, 1], atol=1e-4)
 
 
+def test_a_pass_over_all_rows_works_out_one_gradient(spark, monkeypatch):
+    """Steps of other lengths need only their loss, which is the same without a gradient."""
+    rows = spark.createDataFrame([tuple(map(float, x)) for x in np.random.default_rng(3).normal(size=(50, 4))], "a double, b double, c double, d double")
+    flat = ae._flatten(ae._init_params(ae.LAYER_SIZES, 1))
+    points = [flat * (1 + length) for length in ae.STEP_LENGTHS]
+    found = ae._mean_losses(rows, 50, points, ae.LAYER_SIZES)
+    assert sum(grad is not None for _, grad in found) == 1
+    for point, (loss, grad) in zip(points, found):
+        (alone, slope), = ae._mean_losses(rows, 50, [point], ae.LAYER_SIZES)
+        assert loss == alone and (grad is None or np.array_equal(grad, slope))
+
+
 def test_kmeans_recovers_planted_clusters_and_centres_are_means(spark):
     rng = np.random.default_rng(11)
     centres = np.array([[0, 0], [10, 10], [0, 20]])

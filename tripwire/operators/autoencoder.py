@@ -232,6 +232,17 @@ def mlp_loss_and_grads(params, x):
     return loss, grads
 
 
+def mlp_loss(params, x) -> float:
+    """The loss of :func:`mlp_loss_and_grads` alone, in a third of the time."""
+    out = x
+    for layer in range(0, len(params), 2):
+        out = out @ params[layer].T + params[layer + 1]
+        if layer < len(params) - 2:
+            out = np.maximum(out, 0.0)
+    diff = out - x
+    return float(np.mean(diff * diff))
+
+
 def _adam_epoch(x, flat, m, v, step, sizes, rng, batch_size, lr, beta1=0.9, beta2=0.999, eps=1e-7):
     order = rng.permutation(len(x))
     for start in range(0, len(x), batch_size):
@@ -311,33 +322,43 @@ def _starting_weights(start: DataFrame, flat, sizes, seed, epochs, batch_size, l
     return np.array(fitted["weights"]) if fitted else None
 
 
-def _mean_losses(rows: DataFrame, n: int, points: Sequence[np.ndarray], sizes) -> list[tuple[float, np.ndarray]]:
-    """Mean loss and gradient over all ``n`` rows at each of several weight vectors, in one pass.
+def _mean_losses(rows: DataFrame, n: int, points: Sequence[np.ndarray], sizes) -> list[tuple[float, np.ndarray | None]]:
+    """Mean loss over all ``n`` rows at each of several weight vectors, in one pass, and the gradient at one of them.
 
-    Each part adds up its own rows. The parts' sums are added as decimals, whose order doesn't matter.
+    That is the only point, or the full step, which is kept most often. Each part adds up its own
+    rows. The parts' sums are added as decimals, whose order doesn't matter.
     """
+    graded = STEP_LENGTHS.index(1.0) if len(points) > 1 else 0
+
     def add_up(batches):
-        sums = np.zeros((len(points), 1 + len(points[0])))
+        sums = np.zeros(len(points) + len(points[0]))
         for batch in batches:
             x = _matrix(batch)
-            for own, flat in zip(sums, points):
-                loss, grads = mlp_loss_and_grads(_unflatten(flat, sizes), x)
-                own += np.r_[loss, _flatten(grads)] * (len(x) / n)
+            losses, grads = [], None
+            for i, flat in enumerate(points):
+                params = _unflatten(flat, sizes)
+                if i == graded:
+                    loss, grads = mlp_loss_and_grads(params, x)
+                else:
+                    loss = mlp_loss(params, x)
+                losses.append(loss)
+            sums += np.r_[losses, _flatten(grads)] * (len(x) / n)
         # A step that is far too long may overflow; any huge loss rules it out.
-        sums = np.nan_to_num(sums, nan=1e9).clip(-1e9, 1e9).ravel()
+        sums = np.nan_to_num(sums, nan=1e9).clip(-1e9, 1e9)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], names=["at", "value"])
 
     sums = rows.mapInArrow(add_up, "at long, value double").groupBy("at").agg(
         F.sum(F.col("value").cast("decimal(28,18)")).cast("double").alias("value")).toPandas()
-    table = sums.sort_values("at")["value"].to_numpy().reshape(len(points), -1)
-    return [(float(row[0]), row[1:]) for row in table]
+    found = sums.sort_values("at")["value"].to_numpy()
+    return [(float(loss), found[len(points):] if i == graded else None) for i, loss in enumerate(found[:len(points)])]
 
 
 def minimize(evaluate, at: np.ndarray, passes: int) -> np.ndarray:
     """Lower a function by limited-memory quasi-Newton steps (BFGS).
 
-    ``evaluate`` returns value and gradient at each of several points. Every pass tries all
-    ``STEP_LENGTHS`` along one direction and keeps the best, if it is lower than before.
+    ``evaluate`` returns value and gradient at each of several points; of more than one, it may leave
+    gradients out. Every pass tries all ``STEP_LENGTHS`` along one direction and keeps the best, if it
+    is lower than before.
     """
     (loss, grad), = evaluate([at])
     steps: list[tuple[np.ndarray, np.ndarray]] = []
@@ -351,8 +372,11 @@ def minimize(evaluate, at: np.ndarray, passes: int) -> np.ndarray:
             # The curvature misled, or the first step was too long: start again with a short one.
             steps, reach = [], reach / 100
             continue
-        moved, turned = points[best] - at, found[best][1] - grad
-        at, (loss, grad) = points[best], found[best]
+        lower, slope = found[best]
+        if slope is None:
+            (_, slope), = evaluate([points[best]])
+        moved, turned = points[best] - at, slope - grad
+        at, loss, grad = points[best], lower, slope
         if moved @ turned > 1e-10 * (turned @ turned):
             steps = [*steps, (moved, turned)][-REMEMBERED_STEPS:]
     return at
