@@ -131,6 +131,18 @@ def test_a_pass_over_all_rows_works_out_one_gradient(spark, monkeypatch):
         assert loss == alone and (grad is None or np.array_equal(grad, slope))
 
 
+def test_training_rows_are_worked_out_once(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            worked_out.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100).mapInArrow(count, "id long")
+    assert (cl.in_parts(rows).count(), worked_out.value) == (100, 100)
+
+
 def test_kmeans_recovers_planted_clusters_and_centres_are_means(spark):
     rng = np.random.default_rng(11)
     centres = np.array([[0, 0], [10, 10], [0, 20]])
