@@ -51,3 +51,10 @@ def test_times_out_of_range_are_quarantined(spark):
     bad = GOOD.replace('"2026-03-16T10:00:01.5Z"', "1773655201000000000")
     rows = msg.parse_messages(_frame(spark, [bad, GOOD])).orderBy("message_id").collect()
     assert [r.reason for r in rows] == ["event_timestamp is missing or unparsable", None]
+
+
+def test_payloads_are_parsed_once(spark, tables):
+    """Also when only messages with some reason are asked for."""
+    invalid = msg.quarantined(msg.parse_messages(spark.read.parquet(f"{tables}/event_messages.parquet")))
+    plan = invalid._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "")
+    assert plan.count("parsejson") == 1

@@ -48,7 +48,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``reason`` is NULL for a valid message and otherwise names the first
     failed check.
     """
-    parsed = messages.withColumn("_v", F.expr("try_parse_json(payload)"))
+    # Unfolded from an array, the parsed payload is worked out once per message. As a plain column it would be put
+    # into a later filter on the reason, which would parse the payload again for each of its checks.
+    parsed = messages.withColumn("_v", F.explode(F.array(F.expr("try_parse_json(payload)"))))
     ts_type = _type("event_timestamp")
     ts_text = _get("event_timestamp", "string")
     ts_from_text = F.when(ts_text.rlike(ISO_WITH_ZONE), F.expr(
@@ -68,7 +70,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("payload").isNull() | (F.length("payload") == 0), F.lit("empty payload"))
         .when(F.col("_v").isNull(), F.lit("payload is not valid JSON"))
-        .when(~is_object, F.lit("payload is not a JSON object"))
+        # Only objects have fields, so the others alone need a look at the whole payload.
+        .when(~_is_integer("event_id") & ~is_object, F.lit("payload is not a JSON object"))
         .when(~_is_integer("event_id"), F.lit("event_id is not an integer"))
         .when(timestamp.isNull(), F.lit("event_timestamp is missing or unparsable"))
         .when(~player_ok, F.lit("player_id is not a non-empty string"))
