@@ -217,6 +217,21 @@ def test_batches_are_bounded_by_the_size_of_files(spark, backlog, monkeypatch):
     assert got.count() == streams.ingest_event_stream(spark, backlog, run="unbounded").count() > 0
 
 
+@pytest.mark.parametrize("job", ["stream_ban_list"])
+def test_state_of_closing_windows_has_few_parts(spark, backlog, monkeypatch, job):
+    """However many parts the session deals other rows to."""
+    import glob
+
+    from tripwire.session import job_dir
+    from tripwire.streaming import sources
+
+    monkeypatch.setattr(sources, "WINDOW_PARTS", 2, raising=False)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    getattr(streams, job)(spark, backlog, run=f"parts-{job}")
+    parts = glob.glob(job_dir(spark, "streams", "*", f"parts-{job}", "*", "state", "0", "[0-9]*"))
+    assert len(parts) == 2 < int(before) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_watched_players_are_kept_on_disk(spark, backlog):
     """Also in a session that names no place for streaming state."""
     from tripwire.session import STREAMING_STATE_DEFAULTS, job_dir

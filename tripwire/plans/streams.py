@@ -21,10 +21,10 @@ from pyspark.sql.streaming.query import StreamingQuery
 from tripwire.functions.time import utc
 from tripwire.operators import lateness, upkeep
 from tripwire.plans.inputs import autoencoder, events
-from tripwire.session import job_dir, state_on_disk, use_utc
+from tripwire.session import few_state_parts, job_dir, state_on_disk, use_utc
 from tripwire.sources import messages as msg
 from tripwire.sources.tables import GAME_EVENTS_SCHEMA
-from tripwire.streaming import jobs, sinks
+from tripwire.streaming import jobs, sinks, sources
 from tripwire.streaming.sources import add_closing_time, event_stream, message_stream, with_closing_times
 
 STATS_SCHEMA = ("item_id bigint, location_id bigint, window_start timestamp, window_end timestamp, "
@@ -101,7 +101,8 @@ FROM d LEFT JOIN l USING (delay_minutes) GROUP BY d.delay_minutes
 def stream_ban_list(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Ban alerts raised from the event stream, upserted into the ban table."""
     use_utc(spark)
-    return _upsert(jobs.ban_alerts(event_stream(spark, tables_dir)), _run_dir(spark, "ban_list", run), BAN_KEYS, BAN_SCHEMA)
+    with few_state_parts(spark, sources.WINDOW_PARTS):
+        return _upsert(jobs.ban_alerts(event_stream(spark, tables_dir)), _run_dir(spark, "ban_list", run), BAN_KEYS, BAN_SCHEMA)
 
 
 def stream_player_rates(spark: SparkSession, tables_dir: str, run: str | None = None,

@@ -13,6 +13,8 @@ from tripwire.sources.tables import EVENT_MESSAGES_SCHEMA, GAME_EVENTS_SCHEMA
 #: New files are taken in together up to this size. Every micro-batch opens and saves all parts of the
 #: state, whatever its rows, so a backlog of many small files must not take as many batches.
 BATCH_BYTES = 128 << 20
+#: Parts of the state of windows that close, which holds little more than one micro-batch.
+WINDOW_PARTS = 24
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema, files_per_trigger: int | None = None) -> DataFrame:
