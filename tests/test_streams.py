@@ -217,7 +217,7 @@ def test_batches_are_bounded_by_the_size_of_files(spark, backlog, monkeypatch):
     assert got.count() == streams.ingest_event_stream(spark, backlog, run="unbounded").count() > 0
 
 
-@pytest.mark.parametrize("job", ["stream_ban_list", "stream_player_rates", "stream_verdicts"])
+@pytest.mark.parametrize("job", ["stream_ban_list", "stream_player_rates", "stream_verdicts", "stream_stats_per_minute", "stream_message_stats"])
 def test_state_of_closing_windows_has_few_parts(spark, backlog, monkeypatch, job):
     """However many parts the session deals other rows to."""
     import glob
