@@ -84,6 +84,13 @@ def test_line_runs_match_brute_force(spark):
     assert got[2].kept_text == texts[2]
 
 
+def test_texts_without_a_word_have_no_lines(spark):
+    texts = ["a b", "", " \n\t", "a b", " \n\t"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_lines, r.n_removed, r.kept_text) for r in repeated_lines.remove_repeated_lines(frame).collect()}
+    assert got == {0: (1, 0, "a b"), 1: (0, 0, ""), 2: (0, 0, " \n\t"), 3: (1, 1, ""), 4: (0, 0, " \n\t")}
+
+
 def test_every_long_enough_run_goes(spark):
     """Against all runs of random lines, compared one by one; short whole copies go too."""
     rng = random.Random(5)

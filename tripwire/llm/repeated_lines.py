@@ -101,7 +101,7 @@ def remove_repeated_lines(docs: DataFrame, least_lines: int = 3, least_words: in
     Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    lines = stored(rank_lines(docs.where("doc_id is not null and text is not null")), "lines")
+    lines = stored(rank_lines(docs.where("doc_id is not null and text is not null")).where(F.size("lines") > 0), "lines")
     runs = repeated_runs(lines, least_lines, least_words)
     removed = runs.groupBy(*TEXT).agg(F.collect_set(F.struct("at", "length")).alias("runs"))
 
