@@ -62,6 +62,13 @@ def test_new_events_adds_only_unseen_ids(spark):
     assert upkeep.new_events(target, only_null).count() == 1
 
 
+def test_known_ids_do_not_pass_through_the_driver(spark):
+    """However few the target holds at first, they grow with every source."""
+    ids = spark.range(5).toDF("event_id")
+    plan = upkeep.new_events(ids, ids.where("event_id > 2"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_bounded_cluster_events_equal_unbounded(spark):
     from tripwire.operators import profiling as prof
 

@@ -34,11 +34,14 @@ def new_events(target: DataFrame, source: DataFrame) -> DataFrame:
     read with that range (one scalar pass over the source). The range reaches
     the Parquet scan, whose row-group statistics skip old files whenever ids
     grow over time; with any other id scheme the result is the same.
+
+    Both sides are shuffled: sending the target's ids to every task would take them through
+    the driver, again for each source and more each time.
     """
     lo, hi = source.agg(F.min("event_id"), F.max("event_id")).first()
     in_range = F.col("event_id").between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False)
     ids = target.select("event_id").where(in_range)
-    return source.join(ids, "event_id", "left_anti")
+    return source.join(ids.hint("merge"), "event_id", "left_anti")
 
 
 def _null_safe(left: DataFrame, right: DataFrame, keys) -> F.Column:
