@@ -58,3 +58,25 @@ def test_payloads_are_parsed_once(spark, tables):
     invalid = msg.quarantined(msg.parse_messages(spark.read.parquet(f"{tables}/event_messages.parquet")))
     plan = invalid._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "")
     assert plan.count("parsejson") == 1
+
+
+def test_fields_are_taken_from_payloads_once(spark):
+    """Not again for each check and each value."""
+    plan = msg.parse_messages(_frame(spark, [GOOD]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_variant_get(_v") == 1 and "variant_get(_v" not in plan.replace("try_variant_get(_v", "")
+
+
+def test_messages_of_one_file_are_parsed_by_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    sizes = msg.parse_messages(_frame(spark, [GOOD] * 400).coalesce(1)).rdd.glom().map(len).collect()
+    assert len(sizes) > cores and max(sizes) <= 400 / cores
+
+
+def test_only_events_without_an_earlier_copy_are_unseen(spark):
+    early, late = datetime(2026, 3, 16, 10), datetime(2026, 3, 16, 11)
+    schema = "event_id bigint, publish_time timestamp, message_id string"
+    landed = spark.createDataFrame([(1, late, "9"), (1, early, "10"), (2, late, "9"), (3, early, "9"), (4, late, "10")], schema)
+    incoming = spark.createDataFrame([(1, late, "8"), (2, early, "9"), (3, early, "9"), (4, late, "9"), (5, late, "9")], schema)
+    unseen = msg.unseen_or_earlier(landed, incoming)
+    assert unseen.columns == incoming.columns and sorted(r.event_id for r in unseen.collect()) == [2, 4, 5]
+    assert "Aggregate" not in unseen._jdf.queryExecution().optimizedPlan().toString()

@@ -186,9 +186,9 @@ def ingest_writer(table: str, quarantine: str, unseen=upkeep.new_events):
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = msg.parse_messages(batch).persist()
+        parsed = msg.parse_messages(batch.drop("attributes")).persist()
         try:
-            msg.quarantined(parsed).write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
+            msg.quarantined(parsed).hint("rebalance").write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
             firsts = msg.first_copies(parsed)
             landed = landed_events(spark, table)
             if landed is not None:

@@ -27,19 +27,25 @@ EVENT_FIELDS = ("event_id", "event_timestamp", "player_id", "item_id", "location
 
 
 def _type(field: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get(_v, '$.{field}'))")
+    return F.expr(f"schema_of_variant(_field.{field})")
 
 
 def _get(field: str, sql_type: str) -> Column:
-    return F.expr(f"try_variant_get(_v, '$.{field}', '{sql_type}')")
+    return F.expr(f"try_variant_get(_field.{field}, '$', '{sql_type}')")
 
 
+#: Messages are dealt to so many tasks for each core, so that none has much left to do when the others are done.
+TASKS_PER_CORE = 4
 # Epoch milliseconds of the years 1 to 9999; other numbers are not times.
 MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def _is_integer(field: str) -> Column:
-    return F.coalesce(_type(field).isin(*INTEGER_TYPES), F.lit(False))
+    return F.coalesce(F.col(f"_typed.type.{field}").isin(*INTEGER_TYPES), F.lit(False))
+
+
+def _is_text(field: str) -> Column:
+    return F.coalesce((F.col(f"_typed.type.{field}") == "STRING") & (F.length(f"_typed.value.{field}") > 0), F.lit(False))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -48,24 +54,29 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``reason`` is NULL for a valid message and otherwise names the first
     failed check.
     """
-    # Unfolded from an array, the parsed payload is worked out once per message. As a plain column it would be put
-    # into a later filter on the reason, which would parse the payload again for each of its checks.
-    parsed = messages.withColumn("_v", F.explode(F.array(F.expr("try_parse_json(payload)"))))
-    ts_type = _type("event_timestamp")
-    ts_text = _get("event_timestamp", "string")
-    ts_from_text = F.when(ts_text.rlike(ISO_WITH_ZONE), F.expr(
-        "try_cast(try_variant_get(_v, '$.event_timestamp', 'string') AS TIMESTAMP)"))
-    millis = _get("event_timestamp", "bigint")
-    ts_from_millis = F.timestamp_millis(F.when(millis.between(*MILLIS_RANGE), millis))
+    # Parsing takes far longer than reading, and a file with a single row group is read by one task, whatever its size.
+    dealt = messages.repartition(TASKS_PER_CORE * messages.sparkSession.sparkContext.defaultParallelism)
+    # Unfolded from arrays, the parsed payload, its fields and their values are each worked out once per message. As plain
+    # columns they would be put into every check below and into later filters on the reason, and be worked out again for each.
+    once = lambda value: F.explode(F.array(value))
+    objects = dealt.withColumn("_v", once(F.expr("try_parse_json(payload)")))
+    # All fields are taken from the object together, which costs little more than finding one of them.
+    variants = ", ".join(f"{f}: variant" for f in EVENT_FIELDS)
+    fields = objects.withColumn("_field", once(F.expr(f"try_variant_get(_v, '$', 'struct<{variants}>')")))
+    millis, ts_text = _get("event_timestamp", "bigint"), _get("event_timestamp", "string")
     timestamp = (
-        F.when(ts_type.isin(*INTEGER_TYPES), ts_from_millis)
-        .when(ts_type == "STRING", ts_from_text)
+        F.when(_type("event_timestamp").isin(*INTEGER_TYPES), F.timestamp_millis(F.when(millis.between(*MILLIS_RANGE), millis)))
+        .when(_type("event_timestamp") == "STRING", F.when(ts_text.rlike(ISO_WITH_ZONE), ts_text.try_cast("timestamp")))
     )
-    price_type = _type("price_per_item")
+    values = {f: _get(f, "bigint") for f in ("event_id", "item_id", "location_id", "quantity")}
+    values |= {f: _get(f, "string") for f in ("player_id", "event_type")}
+    values |= {"event_timestamp": timestamp, "price_per_item": _get("price_per_item", "double")}
+    typed = fields.withColumn("_typed", once(F.struct(
+        F.struct(*[_type(f).alias(f) for f in EVENT_FIELDS if f != "event_timestamp"]).alias("type"),
+        F.struct(*[values[f].alias(f) for f in EVENT_FIELDS]).alias("value"))))
+    price_type = F.col("_typed.type.price_per_item")
     price_ok = price_type.isNull() | (price_type == "VOID") | price_type.isin(*NUMBER_TYPES) | price_type.startswith("DECIMAL")
-    player_ok = F.coalesce((_type("player_id") == "STRING") & (F.length(_get("player_id", "string")) > 0), F.lit(False))
-    type_ok = F.coalesce((_type("event_type") == "STRING") & (F.length(_get("event_type", "string")) > 0), F.lit(False))
-    quantity_ok = _is_integer("quantity") & F.coalesce(_get("quantity", "bigint") >= 0, F.lit(False))
+    quantity_ok = _is_integer("quantity") & F.coalesce(F.col("_typed.value.quantity") >= 0, F.lit(False))
     is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
     reason = (
         F.when(F.col("payload").isNull() | (F.length("payload") == 0), F.lit("empty payload"))
@@ -73,26 +84,15 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         # Only objects have fields, so the others alone need a look at the whole payload.
         .when(~_is_integer("event_id") & ~is_object, F.lit("payload is not a JSON object"))
         .when(~_is_integer("event_id"), F.lit("event_id is not an integer"))
-        .when(timestamp.isNull(), F.lit("event_timestamp is missing or unparsable"))
-        .when(~player_ok, F.lit("player_id is not a non-empty string"))
+        .when(F.col("_typed.value.event_timestamp").isNull(), F.lit("event_timestamp is missing or unparsable"))
+        .when(~_is_text("player_id"), F.lit("player_id is not a non-empty string"))
         .when(~_is_integer("item_id"), F.lit("item_id is not an integer"))
         .when(~_is_integer("location_id"), F.lit("location_id is not an integer"))
-        .when(~type_ok, F.lit("event_type is not a non-empty string"))
+        .when(~_is_text("event_type"), F.lit("event_type is not a non-empty string"))
         .when(~quantity_ok, F.lit("quantity is not an integer of 0 or more"))
         .when(~price_ok, F.lit("price_per_item is not a number"))
     )
-    return parsed.select(
-        *messages.columns,
-        _get("event_id", "bigint").alias("event_id"),
-        timestamp.alias("event_timestamp"),
-        _get("player_id", "string").alias("player_id"),
-        _get("item_id", "bigint").alias("item_id"),
-        _get("location_id", "bigint").alias("location_id"),
-        _get("event_type", "string").alias("event_type"),
-        _get("quantity", "bigint").alias("quantity"),
-        _get("price_per_item", "double").alias("price_per_item"),
-        reason.alias("reason"),
-    )
+    return typed.select(*messages.columns, "_typed.value.*", reason.alias("reason"))
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
@@ -115,10 +115,12 @@ def first_copies(parsed: DataFrame) -> DataFrame:
 
 
 def unseen_or_earlier(landed: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Incoming events of which ``landed`` has no copy, or only later ones."""
-    first = landed.groupBy("event_id").agg(F.min(copy_order()).alias("_first"))
-    known = incoming.join(first, "event_id", "left")
-    return known.where(F.col("_first").isNull() | (copy_order() < F.col("_first"))).select(incoming.columns)
+    """Incoming events of which ``landed`` has no copy, or only later ones.
+
+    Landed copies are compared one by one, not grouped first, as all of them are read for each micro-batch.
+    """
+    known = landed.select(F.col("event_id").alias("_id"), copy_order().alias("_order")).hint("merge")
+    return incoming.join(known, (F.col("event_id") == F.col("_id")) & (F.col("_order") <= copy_order()), "left_anti")
 
 
 def earliest_copies(events: DataFrame) -> DataFrame:
